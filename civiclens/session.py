@@ -21,10 +21,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "civiclens") -> SparkSession:
-    """A session configured for these jobs: UTC, AQE with skew handling, no UI."""
+                  app_name: str = "civiclens", checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured for these jobs: UTC, AQE with skew handling, no UI.
+
+    ``checkpoint_dir`` names the shared folder for materialized intermediates; on a
+    cluster it is normally given by the cluster's own ``spark.checkpoint.dir``.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -45,12 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session. Only when the setting is absent
     (local runs and tests) a fresh private folder is created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="civiclens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured
