@@ -15,6 +15,7 @@ from civiclens.config import CITIES, TOMBSTONES
 from civiclens.functions import columns as C
 from civiclens.operators import text as X
 from civiclens.operators.relational import bounded_broadcast, keep_extreme, top_k
+from civiclens.operators.sentiment import add_contextual_sentiment
 from civiclens.session import materialize, use_utc
 from civiclens.sources.tables import Tables
 
@@ -451,3 +452,15 @@ def harvest_thread_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     posts = harvest_posts(t.forum_records, t.forum_communities, t.search_terms)
     return harvest_comments(t.forum_records, posts, thread_depth(t.forum_records))
+
+
+def contextual_sentiment_from(merged: DataFrame, lexicon: DataFrame) -> DataFrame:
+    text = merged.select(*RECORD_KEY, "city", C.compose_text("title", "body", "selftext").alias("full_text"))
+    scored = add_contextual_sentiment(text, list(RECORD_KEY), "full_text", lexicon)
+    return scored.select(*RECORD_KEY, "city", "hits", "sentiment_compound", "sentiment_label")
+
+
+def contextual_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule-based contextual sentiment of every merged forum record."""
+    tables = Tables(spark, base_dir)
+    return contextual_sentiment_from(merged_from(tables), tables.sentiment_lexicon)
