@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,14 +90,24 @@ def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = 4
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        points.select(*features).dropna())
-    best: tuple[list[list[float]], float] | None = None
-    for i in range(starts):
+        points.select(*features).dropna()).cache()
+
+    def fit(i: int) -> tuple[list[list[float]], float]:
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol,
                        featuresCol="_features", initMode="k-means||").fit(vec)
-        cost = float(model.summary.trainingCost)
+        return [list(map(float, c)) for c in model.clusterCenters()], float(model.summary.trainingCost)
+
+    try:
+        # the starts are independent distributed fits; submitting them together keeps
+        # the executors busy while each fit's many short jobs run
+        with ThreadPoolExecutor(max_workers=max(1, starts)) as pool:
+            fits = list(pool.map(fit, range(starts)))
+    finally:
+        vec.unpersist()
+    best: tuple[list[list[float]], float] | None = None
+    for centers, cost in fits:
         if best is None or cost < best[1]:
-            best = ([list(map(float, c)) for c in model.clusterCenters()], cost)
+            best = (centers, cost)
     return best if best is not None else ([], 0.0)
 
 

@@ -166,8 +166,7 @@ def top_categories_per_cluster_from(labelled: DataFrame, k: int = 3) -> DataFram
 
 def incident_fit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to 200,000 clean incidents per city, reproducible with seed 42."""
-    use_utc(spark)
-    return fit_sample_from(I.unified_from(Tables(spark, base_dir)))
+    return HotspotRun(spark, base_dir).sample()
 
 
 def standardized_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
