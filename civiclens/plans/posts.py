@@ -464,3 +464,42 @@ def contextual_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule-based contextual sentiment of every merged forum record."""
     tables = Tables(spark, base_dir)
     return contextual_sentiment_from(merged_from(tables), tables.sentiment_lexicon)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the merged
+# record counts: the same merge rules restated over the raw dump table.
+MERGED_RECORDS_SQL = """
+WITH norm AS (
+  SELECT source_file, file_pos, dump_city AS city, coalesce(id, '') AS id,
+         coalesce(subreddit, '') AS subreddit, coalesce(title, '') AS title,
+         coalesce(body, '') AS body, coalesce(author, '') AS author
+  FROM forum_records),
+allowed AS (
+  SELECT DISTINCT city, lower(subreddit) AS sub FROM forum_communities WHERE allowed),
+kept AS (
+  SELECT n.* FROM norm n LEFT JOIN allowed a ON n.city = a.city AND lower(n.subreddit) = a.sub
+  WHERE n.subreddit = '' OR a.sub IS NOT NULL),
+merged AS (
+  SELECT * FROM kept WHERE id <> ''
+  QUALIFY row_number() OVER (PARTITION BY city, id ORDER BY source_file, file_pos) = 1
+  UNION ALL
+  SELECT * FROM kept WHERE id = '')
+"""
+
+RECORD_TYPE_COUNTS_SQL = MERGED_RECORDS_SQL + """
+SELECT city,
+       count(*) FILTER (WHERE title <> '') AS posts,
+       count(*) FILTER (WHERE title = '' AND body <> '') AS comments,
+       count(*) FILTER (WHERE title = '' AND body = '') AS neither
+FROM merged GROUP BY city
+"""
+
+TOP_AUTHORS_SQL = MERGED_RECORDS_SQL + """
+SELECT city, CAST(rank AS INTEGER) AS rank, author, records, posts, records - posts AS comments
+FROM (
+  SELECT city, author, count(*) AS records, count(*) FILTER (WHERE title <> '') AS posts,
+         row_number() OVER (PARTITION BY city ORDER BY count(*) DESC, author) AS rank
+  FROM merged WHERE author <> '' AND author <> '[deleted]'
+  GROUP BY city, author)
+WHERE rank <= 20
+"""
