@@ -175,20 +175,27 @@ def add_places(df: DataFrame, key: Sequence[str], text: str, gazetteer: DataFram
     if len(rows) <= MAX_INLINE_LOOKUP:
         grouped: dict[str, list[str]] = {}
         lengths: set[int] = set()
+        # first tokens of all names: a hashed set test that skips most positions
+        # before the (linear) map lookup
+        firsts = sorted({r.key.split(" ")[0] for r in rows})
         for r in rows:
             grouped.setdefault(f"{r.city}\u0001{r.key}", []).append(r.name)
             lengths.add(int(r.n_tokens))
         if grouped:
             m = F.create_map(*[x for k, names in grouped.items()
                                for x in (F.lit(k), F.array(*[F.lit(n) for n in sorted(names)]))])
-        tok = place_tokens(F.col(text))
+        # tokens as a column of their own, so the n-gram lambdas below index a
+        # computed array instead of re-running the tokenizer for every position
+        df = df.withColumn("_ptok", place_tokens(F.col(text)))
+        tok = F.col("_ptok")
         found = []
         for n in sorted(lengths):
             grams = F.transform(
                 F.sequence(F.lit(1), F.size(tok) - F.lit(n - 1)),
-                lambda i, n=n: F.try_element_at(
-                    m, F.concat(F.col("city"), F.lit("\u0001"),
-                                F.array_join(F.slice(tok, i, n), " "))))
+                lambda i, n=n: F.when(
+                    F.element_at(tok, i).isin(*firsts),
+                    F.try_element_at(m, F.concat(F.col("city"), F.lit("\u0001"),
+                                                 F.array_join(F.slice(tok, i, n), " ")))))
             found.append(F.when(F.size(tok) >= n, grams))
         if found:
             flat = F.flatten(F.filter(F.concat(*[F.coalesce(f, F.array().cast("array<array<string>>"))
@@ -197,7 +204,7 @@ def add_places(df: DataFrame, key: Sequence[str], text: str, gazetteer: DataFram
             places = F.array_sort(F.array_distinct(flat))
         else:
             places = F.array().cast("array<string>")
-        out = df.withColumn("places", places)
+        out = df.withColumn("places", places).drop("_ptok")
     else:
         out = _places_by_join(df, key, text, keys)
     return out.withColumn("locations_mentioned", F.array_join("places", ", "))
