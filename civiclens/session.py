@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,34 +49,51 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The shared checkpoint folder that the session names in ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when the setting is absent
-    (local runs and tests) a fresh private folder is created and registered.
+    A single-machine session without the setting gets a private folder. On a cluster the
+    setting is required, because executors can't read each other's local disks.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[[^,\]]*(,\s*\d+)?\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="civiclens-ckpt-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one materialization."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+# Folders that materialize() wrote in this process, by the DataFrame that reads them.
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint root and read it back.
 
     This cuts the lineage of iterative or reused results, so a lost executor re-reads
-    the written table instead of recomputing every upstream stage.
+    the written table instead of recomputing every upstream stage. ``discard`` deletes the
+    table once nothing reads it any more.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[back] = path
+    return back
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` wrote in this process; others are left alone."""
+    for df in tables:
+        path = _WRITTEN.pop(df, None)
+        if path is not None:
+            spark = df.sparkSession
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
