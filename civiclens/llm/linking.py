@@ -21,10 +21,11 @@ def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame
     is). Returns ``id`` and ``component`` (its smallest id) of every item with a link.
 
     First each bucket's members are compared with its smallest member only, so a bucket of
-    thousands of copies costs thousands of comparisons, not millions. A member that this
-    leaves apart (a stray) is then compared with the rest of its bucket, save those in its own
-    component and those that the triangle inequality rules out. So no link between different
-    components is missed among items that share a bucket.
+    thousands of copies costs thousands of comparisons, not millions. Members that this leaves
+    apart (strays) are compared with other single members, as long as that joins some. What is
+    still apart is compared with the rest of its bucket, save its own component and those that
+    the triangle inequality rules out. So no link between different components is missed among
+    items that share a bucket.
     """
     rows = keyed.select("id", F.explode("keys").alias("key"))
     leaders = (rows.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
@@ -33,33 +34,44 @@ def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame
     star = compare(members.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
     close = F.col("similarity") >= threshold
     links = star.where(close).select("a", "b")
+    tables = [members, star]
     groups = materialize(connected_components(links), "groups")
 
-    strays = star.where(~close)
-    if not strays.isEmpty():
-        label = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in"))
-        apart = F.coalesce("a_in", "a") != F.coalesce("b_in", "b")
-        strays = (strays.join(label("a"), "a", "left").join(label("b"), "b", "left").where(apart)
-                  .select(F.col("a").alias("id"), F.col("b").alias("leader"), "similarity"))
+    def apart(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """The pairs that are in different components so far."""
+        of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in"))
+        return (pairs.join(of(a), a, "left").join(of(b), b, "left")
+                .where(F.coalesce(f"{a}_in", a) != F.coalesce(f"{b}_in", b)).select(pairs.columns))
+
+    compared = star.select(F.col("a").alias("id"), F.col("b").alias("leader"), "similarity")
+    far = compared.where(~close)
+    step = 0
+    while not (strays := apart(far, "id", "leader")).isEmpty():
         lost = (members.join(strays, ["id", "leader"])
                 .select("key", F.col("id").alias("stray"), F.col("similarity").alias("stray_sim")))
-        others = members.join(lost.select("key").distinct(), "key", "left_semi").join(
-            star.select(F.col("a").alias("id"), F.col("b").alias("leader"), "similarity"),
-            ["id", "leader"])
-        reach = 1 - threshold + 1e-9
-        pairs = (lost.join(others, "key")
-                 .where((F.col("stray") != F.col("id"))
-                        & (F.abs(F.col("stray_sim") - F.col("similarity")) <= reach))
-                 .select(F.least("stray", "id").alias("a"), F.greatest("stray", "id").alias("b"))
-                 .distinct()
-                 .join(label("a"), "a", "left").join(label("b"), "b", "left").where(apart)
-                 .select("a", "b"))
-        compared = compare(pairs)
-        more = compared.where(close).select("a", "b")
-        if not more.isEmpty():
-            joined = materialize(connected_components(links.union(more)), "groups")
-            discard(groups)
-            groups = joined
-        discard(compared)
-    discard(members, star)
+        step += 1
+        pivots = (members.join(lost.select("key").distinct(), "key", "left_semi").groupBy("key")
+                  .agg(F.min_by("id", F.xxhash64("id", F.lit(step))).alias("pivot")))
+        tried = compare(apart(lost.join(pivots, "key").select("stray", "pivot").distinct(),
+                              "stray", "pivot").toDF("a", "b"))
+        tables.append(tried)
+        found = tried.where(close).select("a", "b")
+        last = found.isEmpty()
+        if last:
+            reach = 1 - threshold + 1e-9
+            others = (members.join(lost.select("key").distinct(), "key", "left_semi")
+                      .join(compared, ["id", "leader"]))
+            pairs = (lost.join(others, (lost.key == others.key) & (lost.stray != others.id)
+                               & (F.abs(lost.stray_sim - others.similarity) <= reach))
+                     .select(F.least("stray", "id").alias("a"), F.greatest("stray", "id").alias("b"))
+                     .distinct())
+            rest = compare(apart(pairs, "a", "b"))
+            tables.append(rest)
+            found = rest.where(close).select("a", "b")
+        links = links.union(found)
+        tables.append(groups)
+        groups = materialize(connected_components(links), "groups")
+        if last:
+            break
+    discard(*tables)
     return groups
