@@ -12,11 +12,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """Component of every id that occurs in ``links``: columns ``id`` and ``component``.
 
     ``component`` is the smallest id reachable over links. Each round points every node at
-    the neighbour (or itself) of least hash, then contracts the links to these parents, until
-    no link joins two different nodes. The hash changes each round, so long chains shrink by
-    a constant factor whatever their ids. All steps are joins and partial aggregations: a node
-    with very many links is never gathered in one task. Self links and repeated links count
-    once; an empty table gives an empty result.
+    its least neighbour (or itself), then contracts the links to these parents, until no link
+    joins two different nodes. "Least" goes by id, which settles stars at once, and in every
+    other round by a new hash, so long chains shrink by a constant factor whatever their ids.
+    All steps are joins and partial aggregations: a node with very many links is never gathered
+    in one task. Self links and repeated links count once; an empty table gives an empty result.
     """
     open_links = materialize(
         links.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     found = None
     step = 0
     while not open_links.isEmpty():
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(step)).alias("h"), F.col(c).alias("id"))
+        rank = lambda c: F.xxhash64(c, F.lit(step)) if step % 2 else F.lit(0)
+        order = lambda c: F.struct(rank(c).alias("rank"), F.col(c).alias("id"))
         both = open_links.select("u", "v").union(open_links.select("v", "u"))
         parents = materialize(
             both.groupBy("u").agg(F.min(order("v")).alias("near"))

@@ -11,21 +11,25 @@ from civiclens.llm.components import connected_components
 from civiclens.session import discard, materialize
 
 
+# Strays are compared with their whole bucket once that takes at most so many pairs for each.
+PAIRS_PER_STRAY = 20
+
+
 def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame],
                       threshold: float) -> DataFrame:
     """Groups of items that links of at least ``threshold`` similarity connect.
 
-    ``keyed`` has a unique ``id`` and ``keys``, an array of bucket keys; ``compare`` takes
+    ``keyed``, a written table, has ``id`` and ``keys``, an array of bucket keys; ``compare`` takes
     distinct pairs (``a``, ``b``) and returns a written table (see ``materialize``) of them with
     their exact ``similarity``, where 1 - similarity must be a metric (as the Jaccard distance
     is). Returns ``id`` and ``component`` (its smallest id) of every item with a link.
 
     First each bucket's members are compared with its smallest member only, so a bucket of
     thousands of copies costs thousands of comparisons, not millions. Members that this leaves
-    apart (strays) are compared with other single members, as long as that joins some. What is
-    still apart is compared with the rest of its bucket, save its own component and those that
-    the triangle inequality rules out. So no link between different components is missed among
-    items that share a bucket.
+    apart (strays) are compared with other single members, until that joins none or their buckets
+    are small. What is still apart is compared with the rest of its bucket, save its own component
+    and those that the triangle inequality rules out. So no link between different components is
+    missed among items that share a bucket.
     """
     rows = keyed.select("id", F.explode("keys").alias("key"))
     leaders = (rows.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
@@ -56,7 +60,10 @@ def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame
                               "stray", "pivot").toDF("a", "b"))
         tables.append(tried)
         found = tried.where(close).select("a", "b")
-        last = found.isEmpty()
+        sizes = (members.groupBy("key").count().join(lost.groupBy("key").agg(
+            F.count("*").alias("strays")), "key")
+            .agg(F.sum(F.col("count") * F.col("strays")), F.sum("strays")).first())
+        last = found.isEmpty() or sizes[0] <= PAIRS_PER_STRAY * sizes[1]
         if last:
             reach = 1 - threshold + 1e-9
             others = (members.join(lost.select("key").distinct(), "key", "left_semi")
@@ -67,7 +74,7 @@ def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame
                      .distinct())
             rest = compare(apart(pairs, "a", "b"))
             tables.append(rest)
-            found = rest.where(close).select("a", "b")
+            found = found.union(rest.where(close).select("a", "b"))
         links = links.union(found)
         tables.append(groups)
         groups = materialize(connected_components(links), "groups")
