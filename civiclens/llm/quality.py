@@ -30,10 +30,8 @@ def _entries(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, feature, view) of a batch with ``text`` and META: view 0 holds one feature for each
     distinct word, view 1 the metadata values and the layout shares in steps."""
     n = len(batch)
-    texts = pa.array(batch.column("text").fill_null(""), pa.large_string())
-    raw = b"".join(x.encode() + b"\n" for x in texts.to_pylist())
-    ends = np.cumsum(np.fromiter((len(x.as_buffer()) + 1 for x in texts.cast(pa.large_binary())),
-                                 "i8", n))
+    coded = [(x or "").encode() + b"\n" for x in batch.column("text").to_pylist()]
+    raw, ends = b"".join(coded), np.cumsum([len(x) for x in coded], dtype="i8")
     offsets = np.concatenate([[0], ends])
     letters = pa.Array.from_buffers(pa.large_string(), n, [
         None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(raw.translate(LETTERS))])
@@ -62,13 +60,16 @@ def _entries(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class _Logistic:
     """Logistic regression on sets of hashed features, fitted by AdaGrad with an L2 penalty."""
 
-    def __init__(self, passes: int = 80, rate: float = 0.3, penalty: float = 1e-5):
-        self.passes, self.rate, self.penalty = passes, rate, penalty
+    def __init__(self, rare: float, passes: int = 100, rate: float = 0.5, penalty: float = 1e-4):
+        self.rare, self.passes, self.rate, self.penalty = rare, passes, rate, penalty
         self.weights = np.zeros(BUCKETS + 1)
 
     def fit(self, row, feature, label, weight) -> _Logistic:
-        n, used = len(label), np.bincount(feature, minlength=BUCKETS) >= 3
-        keep = used[feature] & (weight[row] > 0)
+        n, taught = len(label), (weight > 0)[row]
+        # a feature of very few documents would only be learned by heart
+        least = max(3, self.rare * (weight > 0).sum())
+        used = np.bincount(feature[taught], minlength=BUCKETS) >= least
+        keep = used[feature] & taught
         row, feature = row[keep], feature[keep]
         self.weights[:] = 0
         seen = np.full(BUCKETS + 1, 1e-8)
@@ -141,7 +142,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, rounds
     given = ~np.isnan(label) & ~held
     targets = [np.where(given, label, 0.0) for _ in range(2)]
     weights = [given.astype("f8") for _ in range(2)]
-    models = [_Logistic(), _Logistic()]
+    models = [_Logistic(rare=0.001), _Logistic(rare=0.0)]
     scores = [np.zeros(len(label))] * 2
     for step in range(rounds):
         for v, model in enumerate(models):
@@ -158,11 +159,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, rounds
                 targets[1 - v] = np.where(taught, (p > 0.5) * 1.0, targets[1 - v])
                 weights[1 - v] = np.where(taught, 0.5, weights[1 - v])
     x, y = np.stack([*scores, np.ones(len(label))], 1)[held], label[held]
-    blend = np.array([0.5, 0.5, 0.0])
-    for _ in range(25):  # Newton steps, held near the plain mean of both scores
+    start = np.array([0.5, 0.5, 0.0])
+    blend, seen = start.copy(), np.full(3, 1e-8)
+    for _ in range(1000):  # neither view can count against itself
         p = 1 / (1 + np.exp(-np.clip(x @ blend, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(3)
-        blend -= np.linalg.solve(curve, x.T @ (p - y) + blend - [0.5, 0.5, 0.0])
+        slope = (x.T @ (p - y) + blend - start) / len(y)
+        seen += slope**2
+        blend -= 0.1 * slope / np.sqrt(seen)
+        blend[:2] = np.maximum(blend[:2], 0)
     return QualityModel(models, blend)
 
 
