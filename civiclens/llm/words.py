@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ def word_codes(texts: pa.Array, split=pc.utf8_split_whitespace, lower=pc.utf8_lo
     the 64-bit hash of each distinct word. Null texts have no words."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
+    texts = texts.take(pa.array(np.arange(len(texts))))  # Arrow's lower-casing misreads slices
     lists = split(lower(pc.fill_null(texts, "").cast(pa.large_string())))
     words = lists.flatten()
     row = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
@@ -64,3 +65,37 @@ def shingles(row: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray,
     whole = left >= size
     whole[start] = True
     return row[whole], mix(hashed[whole])
+
+
+def word_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of the runs of ``size`` words of each text."""
+    row, code, hashes = word_codes(texts)
+    return shingles(row, hashes[code], size)
+
+
+def character_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of the runs of ``size`` characters of each text."""
+    texts = texts.to_pylist()
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), "u4").astype("u8")
+    row = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), "i8", len(texts)))
+    return shingles(row, characters, size)
+
+
+def distinct(row: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, element, count) of the distinct elements of each row, in order.
+
+    Row and hash share 64 bits: batches have far fewer than 2**20 rows, hashes keep 44 bits.
+    """
+    shift = np.uint64(20)
+    key = (row.astype("u8") << np.uint64(44)) | (element >> shift)
+    key, count = np.unique(key, return_counts=True)
+    return (key >> np.uint64(44)).astype("i8"), key << shift, count
+
+
+def similarity(first: pa.Array, second: pa.Array, cut: Callable, size: int) -> np.ndarray:
+    """Jaccard similarity of the shingle sets of two columns of texts, row by row."""
+    n = len(first)
+    row, element, _ = distinct(*cut(pa.concat_arrays([first, second]), size))
+    total = np.bincount(row % n, minlength=n)
+    union = np.bincount(distinct(row % n, element)[0], minlength=n)
+    return (total - union) / np.maximum(union, 1)
