@@ -89,7 +89,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z
                     rows.append((data if data[-1] == 0 else data + EMPTY)[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
 
-    (pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    (pages.select("page_id", "url", "html").join(revisits.hint("merge"), "page_id", "left")
      .mapInArrow(run, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", 20_000).text(path))
 
@@ -203,7 +203,7 @@ def read_captures(spark: SparkSession, archive: str, path: str) -> DataFrame:
              .mapInArrow(entries, "file string, offset long, length long").groupBy("file")
              .agg(F.collect_list(F.struct("offset", "length")).alias("spans")))  # those of one file
     files = spark.read.format("binaryFile").load(archive).select(F.col("path").alias("file"), "content")
-    found = files.join(spans, "file").select("spans", "content").mapInArrow(
+    found = files.join(spans.hint("merge"), "file").select("spans", "content").mapInArrow(
         records, "page_id long, record_type string, refers_to long, size long, digest string")
     stored = found.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("size").alias("_size"), F.col("digest").alias("_digest"))
