@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclens.llm.components import connected_components
+from civiclens.llm.words import similarity, slices
 from civiclens.session import discard, materialize
 
 
@@ -82,3 +84,26 @@ def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame
             break
     discard(*tables)
     return groups
+
+
+def text_similarity(texts: DataFrame, pairs: DataFrame, cut: Callable, size: int) -> DataFrame:
+    """``pairs`` (a, b) with the Jaccard ``similarity`` of their texts' shingle sets, as a written
+    table. ``texts`` has ``id`` and ``text``; rows of one id have one text. ``cut`` makes the
+    shingles of ``size`` parts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text_a", 1_000_000):
+                found = similarity(part.column("text_a"), part.column("text_b"), cut, size)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(found)], ["a", "b", "similarity"])
+
+    pairs = materialize(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = materialize(texts.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]),
+                         "pair-texts")
+    side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
+    compared = materialize(
+        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+        .mapInArrow(run, "a long, b long, similarity double"), "similarities")
+    discard(pairs, needed)
+    return compared
