@@ -29,22 +29,27 @@ CELL_DEG = 0.01
 MAX_CELL_ROWS = 500_000
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_PT = rf"{_NUM}\s+{_NUM}(?:\s+{_NUM})?"
-_RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
-_POLY = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
-WKT_POLYGON = rf"^POLYGON\s*{_POLY}$"
-WKT_MULTIPOLYGON = rf"^MULTIPOLYGON\s*\(\s*{_POLY}(?:\s*,\s*{_POLY})*\s*\)$"
+_POINT = rf"({_NUM})\s+({_NUM})(?:\s+{_NUM})?"
 
 RING_T = "array<array<double>>"
 POLY_T = f"array<{RING_T}>"
 MULTI_T = f"array<{POLY_T}>"
 
 
-def _wkt_as_json(text: Column) -> Column:
-    """WKT coordinate text as a JSON nested array: ``(x y, ...)`` -> ``[[x,y],...]``."""
-    body = F.regexp_replace(text, r"^[A-Z]+\s*", "")
-    pairs = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})(?:\s+{_NUM})?", "[$1,$2]")
-    return F.translate(pairs, "()", "[]")
+def _wkt_parts(text: Column, kind: str, nested: str) -> Column:
+    """Coordinates of WKT text of ``kind``, parsed as JSON: ``(x y, ...)`` is ``[["x","y"],...]``.
+
+    Numbers stay text until they are cast, as WKT also has forms like ``.5`` and ``1.``. Null if
+    anything but points, brackets and commas follows the keyword, or if these don't nest.
+    """
+    body = F.regexp_replace(text, rf"^\s*{kind}\s*(?=\()", "")
+    outline = F.regexp_replace(body, _POINT, "")
+    points = F.translate(F.regexp_replace(body, _POINT, '["$1","$2"]'), "()", "[]")
+    parsed = F.from_json(points, nested.replace("double", "string")).try_cast(nested)
+    whole = text.rlike(rf"^\s*{kind}\s*\(") & outline.rlike(r"^[\s(),]*$")
+    level = F.length(F.regexp_replace(outline, r"[^(]", "")) == F.length(
+        F.regexp_replace(outline, r"[^)]", ""))
+    return F.when(whole & level, parsed)
 
 
 def _all_points_ok(parts: Column) -> Column:
@@ -59,10 +64,10 @@ def parse_geometry(fmt: Column, geometry: Column) -> Column:
     """Parts of a shape as ``array<array<array<array<double>>>>`` or null if it does
     not parse; a polygon becomes a single part."""
     kind = F.lower(F.trim(fmt))
-    wkt = F.upper(F.trim(geometry))
-    wkt_parts = (F.when(wkt.rlike(WKT_MULTIPOLYGON), F.from_json(_wkt_as_json(wkt), MULTI_T))
-                 .when(wkt.rlike(WKT_POLYGON),
-                       F.array(F.from_json(_wkt_as_json(wkt), POLY_T))))
+    wkt = F.upper(geometry)
+    polygon = _wkt_parts(wkt, "POLYGON", POLY_T)
+    wkt_parts = F.coalesce(_wkt_parts(wkt, "MULTIPOLYGON", MULTI_T),
+                           F.when(polygon.isNotNull(), F.array(polygon)))
     gj = F.from_json(geometry, "type string, coordinates string")
     gj_type = F.lower(F.regexp_replace(gj["type"], r"\s+", ""))
     gj_parts = (F.when(gj_type == "multipolygon", F.from_json(gj["coordinates"], MULTI_T))

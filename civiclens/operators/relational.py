@@ -26,15 +26,12 @@ def keep_extreme(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  latest: bool = True) -> DataFrame:
     """One row per ``keys``: the row with the greatest (or smallest) ``order`` tuple.
 
-    Implemented as ``max``/``min`` over a struct whose leading fields are the order
-    columns, so the shuffle carries at most one row per key and map task (partial
-    aggregation); a key holding a large share of the rows never lands whole in one
-    task, unlike a window over the same key.
+    ``row_number() = 1`` lets the scan drop columns that later steps don't use, and Spark keeps
+    only the first row per key of each map task before the shuffle.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    agg = F.max(packed) if latest else F.min(packed)
-    return df.groupBy(*keys).agg(agg.alias("_kept")).select(*keys, "_kept.*")
+    order_by = [F.desc(c) if latest else F.asc(c) for c in order]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return df.withColumn("_place", first).where("_place = 1").drop("_place")
 
 
 def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int,

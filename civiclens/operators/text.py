@@ -8,6 +8,7 @@ that explodes tokens, joins the table and regroups by the record key.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -25,80 +26,33 @@ PLACE_WINDOW = 1000
 
 # --------------------------------------------------------------------------- keywords
 
-def load_rules(rules: DataFrame) -> list[tuple[int, str, str]] | None:
-    """Rules ordered by priority, or None when the table is beyond the inline limit."""
-    rows = rules.select("priority", "keyword", "category").limit(MAX_INLINE_LOOKUP + 1).collect()
-    if len(rows) > MAX_INLINE_LOOKUP:
-        return None
-    return sorted((int(r.priority), r.keyword, r.category) for r in rows)
-
-
-def classify_keywords(text: Column, rules: Sequence[tuple[int, str, str]],
-                      default: str = "Other") -> Column:
-    """Category of the first rule (by priority) whose keyword occurs in the lower-cased
-    text, also inside words."""
-    low = F.lower(text)
-    expr = None
-    for _, kw, cat in rules:
-        cond = F.instr(low, F.lit(kw)) > 0
-        expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-
-
-def matched_priorities(text: Column, rules: Sequence[tuple[int, str, str]],
-                       whole_word: bool = False) -> Column:
-    """Array of the priorities of every rule matching the lower-cased text."""
-    low = F.lower(text)
-    parts = []
-    for p, kw, _ in rules:
-        if whole_word:
-            cond = low.rlike(r"(?<!\p{L})" + re.escape(kw).replace("\\ ", " ") + r"(?!\p{L})")
-        else:
-            cond = F.instr(low, F.lit(kw)) > 0
-        parts.append(F.when(cond, F.lit(p)))
-    if not parts:
-        return F.array().cast("array<int>")
-    return F.array_compact(F.array(*parts))
+def load_rules(rules: DataFrame) -> Column:
+    """The rule table, which has a fixed size, as one literal array ordered by priority."""
+    rows = sorted((int(r.priority), r.keyword, r.category)
+                  for r in rules.select("priority", "keyword", "category").collect())
+    return F.from_json(F.lit(json.dumps([dict(zip(("priority", "keyword", "category"), r)) for r in rows])),
+                       "array<struct<priority: int, keyword: string, category: string>>")
 
 
-def classify_keywords_by_join(df: DataFrame, key: Sequence[str], text: str,
-                              rules: DataFrame, out: str = "crime_category",
-                              default: str = "Other") -> DataFrame:
-    """Keyword classification for rule tables too large to inline.
+def matching_rules(text: Column, rules: Column, whole_word: bool = False) -> Column:
+    """The rules whose keyword occurs in the lower-cased text, by priority.
 
-    Matching runs in Arrow batches with an Aho-Corasick automaton built once per batch
-    from the broadcast rule list, and only ``(key, category)`` comes back to the JVM.
+    Keywords match inside words too, unless ``whole_word`` asks for no letter on either side.
     """
-    import pandas as pd
-
-    rows = [(int(r.priority), r.keyword, r.category)
-            for r in rules.select("priority", "keyword", "category").toLocalIterator()]
-    bc = df.sparkSession.sparkContext.broadcast(sorted(rows))
-    key = list(key)
-    schema = ", ".join(f"`{k}` {t}" for k, t in df.select(*key).dtypes) + f", `{out}` string"
-
-    def tag(batches):
-        import ahocorasick
-
-        auto = ahocorasick.Automaton()
-        for p, kw, cat in bc.value:
-            if kw not in auto:
-                auto.add_word(kw, (p, cat))
-        auto.make_automaton()
-        for b in batches:
-            cats = []
-            for t in b[text].fillna("").str.lower():
-                best = None
-                for _, (p, cat) in auto.iter(t):
-                    if best is None or p < best[0]:
-                        best = (p, cat)
-                cats.append(best[1] if best else default)
-            res = b[key].copy()
-            res[out] = pd.Series(cats, index=b.index)
-            yield res
-
-    tagged = df.select(*key, text).mapInPandas(tag, schema)
-    return df.join(tagged, key, "left")
+    def matches(low: Column) -> Column:
+        found = F.filter(rules, lambda r: F.contains(low, r["keyword"]))
+        if whole_word:
+            bare = lambda r: F.concat(F.lit(r"(?<!\p{L})\Q"), r["keyword"], F.lit(r"\E(?!\p{L})"))
+            found = F.filter(found, lambda r: F.rlike(low, bare(r)))
+        return found
+
+    # the text is lower-cased once, as the variable of a one-element array
+    return F.transform(F.array(F.lower(text)), matches)[0]
+
+
+def classify_keywords(text: Column, rules: Column, default: str = "Other") -> Column:
+    """Category of the first rule (by priority) that matches the text."""
+    return F.coalesce(F.get(matching_rules(text, rules), F.lit(0))["category"], F.lit(default))
 
 
 # --------------------------------------------------------------------------- sentiment

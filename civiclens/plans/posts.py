@@ -16,7 +16,7 @@ from civiclens.functions import columns as C
 from civiclens.operators import text as X
 from civiclens.operators.relational import bounded_broadcast, keep_extreme, top_k
 from civiclens.operators.sentiment import add_contextual_sentiment
-from civiclens.session import materialize, use_utc
+from civiclens.session import discard, materialize, use_utc
 from civiclens.sources.tables import Tables
 
 TEXT_FIELDS = ("id", "subreddit", "title", "selftext", "body", "author", "permalink",
@@ -121,9 +121,7 @@ def base_enrichment(merged: DataFrame, rules: DataFrame) -> DataFrame:
         C.whole_number_raw("score").alias("score"),
         C.whole_number_raw("num_comments").alias("num_comments"),
     )
-    if rule_list is not None:
-        return df.withColumn("crime_category", X.classify_keywords(F.col("full_text"), rule_list))
-    return X.classify_keywords_by_join(df, list(RECORD_KEY), "full_text", rules)
+    return df.withColumn("crime_category", X.classify_keywords(F.col("full_text"), rule_list))
 
 
 def enrich(merged: DataFrame, rules: DataFrame, lexicon: DataFrame,
@@ -229,11 +227,11 @@ def approx_engagement_quantiles_from(enriched: DataFrame, accuracy: int = 10000)
 
 
 def keyword_rule_hits_from(enriched: DataFrame, rules: DataFrame) -> DataFrame:
-    rule_list = X.load_rules(rules) or []
+    rule_list = X.load_rules(rules)
     tagged = enriched.select(
         "city",
-        X.matched_priorities(F.col("full_text"), rule_list).alias("_m"),
-        X.matched_priorities(F.col("full_text"), rule_list, whole_word=True).alias("_w"))
+        X.matching_rules(F.col("full_text"), rule_list)["priority"].alias("_m"),
+        X.matching_rules(F.col("full_text"), rule_list, whole_word=True)["priority"].alias("_w"))
     matched = tagged.select("city", F.explode("_m").alias("priority")).groupBy(
         "city", "priority").agg(F.count(F.lit(1)).alias("matched"))
     whole = tagged.select("city", F.explode("_w").alias("priority")).groupBy(
@@ -256,13 +254,12 @@ def first_copies(records: DataFrame, where: F.Column) -> DataFrame:
     return keep_extreme(records.where(where), ["id"], list(RECORD_KEY), latest=False)
 
 
-def thread_depth(records: DataFrame, max_levels: int = 1000) -> DataFrame:
+def thread_depth(records: DataFrame) -> DataFrame:
     """Depth of every comment: 0 under the post, parent's depth + 1 under a comment of
     the same post, null for a missing, foreign or looping parent.
 
-    Resolved by breadth-first levels: each level is one join of the unresolved comments
-    against the previous level, materialized under the shared checkpoint folder so the
-    lineage stays one level deep.
+    Each round joins every open comment with the one it points at and takes over that one's
+    pointer, so the distance covered doubles: a thread of a million levels takes 20 rounds.
     """
     comments = first_copies(
         records, (F.coalesce("link_id", F.lit("")) != "") & (F.coalesce("id", F.lit("")) != ""))
@@ -270,28 +267,31 @@ def thread_depth(records: DataFrame, max_levels: int = 1000) -> DataFrame:
         F.col("id").alias("comment_id"),
         F.regexp_replace("link_id", r"^t3_", "").alias("post_id"),
         F.coalesce("parent_id", F.lit("")).alias("parent_id"))
-    edges = materialize(edges.withColumn(
-        "_parent", F.when(F.col("parent_id").startswith("t1_"), F.substring("parent_id", 4, 1 << 30))),
-        "thread-edges")
-    level = edges.where(F.col("parent_id") == F.concat(F.lit("t3_"), F.col("post_id"))) \
-        .select("comment_id", "post_id", F.lit(0).alias("depth"))
-    level = materialize(level, "thread-level")
-    levels = [level]
-    for d in range(1, max_levels + 1):
-        nxt = (edges.where(F.col("_parent").isNotNull())
-               .join(level.select("post_id", F.col("comment_id").alias("_parent")),
-                     ["post_id", "_parent"])
-               .select("comment_id", "post_id", F.lit(d).alias("depth")))
-        nxt = materialize(nxt, "thread-level")
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        level = nxt
-    resolved = levels[0]
-    for lv in levels[1:]:
-        resolved = resolved.unionByName(lv)
-    return (edges.join(resolved.select("comment_id", "depth"), "comment_id", "left")
-            .select("comment_id", "post_id", "parent_id", F.col("depth").cast("int")))
+    under_post = F.col("parent_id") == F.concat(F.lit("t3_"), F.col("post_id"))
+    under_comment = ~under_post & F.col("parent_id").startswith("t1_")
+    nodes = materialize(edges.select(
+        "*", F.when(under_comment, F.expr("substring(parent_id, 4)")).alias("up"),
+        F.when(under_comment, 1).otherwise(0).alias("depth"),
+        (under_post | under_comment).alias("reaches_post")), "threads")
+    total, reach = nodes.count(), 1
+    while reach <= 2 * total and not nodes.where("up is not null").isEmpty():
+        above = nodes.select(F.col("post_id").alias("_post"), F.col("comment_id").alias("_id"),
+                             F.col("up").alias("_up"), F.col("depth").alias("_depth"),
+                             F.col("reaches_post").alias("_reaches"))
+        open_now = F.col("up").isNotNull()
+        moved = materialize(
+            nodes.join(above, (F.col("post_id") == F.col("_post")) & (F.col("up") == F.col("_id")), "left")
+            .select("comment_id", "post_id", "parent_id", F.col("_up").alias("up"),
+                    F.when(open_now, F.col("depth") + F.coalesce("_depth", F.lit(0)))
+                    .otherwise(F.col("depth")).alias("depth"),
+                    F.when(open_now, F.coalesce("_reaches", F.lit(False)))
+                    .otherwise(F.col("reaches_post")).alias("reaches_post")), "threads")
+        discard(nodes)
+        nodes, reach = moved, 2 * reach
+    # what still points at a comment is in a loop
+    known = F.col("reaches_post") & F.col("up").isNull()
+    return nodes.select("comment_id", "post_id", "parent_id",
+                        F.when(known, F.col("depth")).cast("int").alias("depth"))
 
 
 def _bad_text(c: str) -> F.Column:

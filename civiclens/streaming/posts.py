@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from civiclens.operators.relational import keep_extreme
 from civiclens.plans.posts import MERGED_COLUMNS, RECORD_KEY, community_filter, normalize_records
 from civiclens.session import scratch_path
 from civiclens.sources.tables import Tables
-from civiclens.streaming.sources import table_stream
+from civiclens.streaming.sources import read_written, table_stream
 
 
 class PostMergeStream:
@@ -33,11 +32,8 @@ class PostMergeStream:
         self.communities = communities
 
     def _older(self, batch_id: int) -> DataFrame | None:
-        try:
-            out = self.spark.read.option("basePath", self.out).parquet(self.out)
-        except AnalysisException:  # nothing merged yet
-            return None
-        return out.where(F.col("batch") < batch_id)
+        out = read_written(self.spark, self.out, self.out)
+        return None if out is None else out.where(F.col("batch") < batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         norm = community_filter(normalize_records(batch), self.communities).where("allowed")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from civiclens.operators.geometry import locate_points, match_points, shape_layer
+from pyspark.sql import functions as F
+
+from civiclens.operators.geometry import locate_points, match_points, parse_geometry, shape_layer
 
 # Made-up shapes for the test: a square with a hole, an overlapping triangle in WKT,
 # a GeoJSON multipolygon, and a geometry that does not parse.
@@ -79,3 +81,18 @@ def test_matches_agree_with_ray_cast(spark):
         assert got[pid] == expect, (pid, city, lat, lon)
     located = {r.pid: r.shape_id for r in locate_points(points, layer).collect()}
     assert all(located[p] == (got[p][0] if got[p] else None) for p in got)
+
+
+def test_long_outlines_and_odd_numbers_parse(spark):
+    import math
+
+    ring = [(math.cos(a * math.tau / 20_000), math.sin(a * math.tau / 20_000)) for a in range(20_000)]
+    long = "POLYGON ((" + ", ".join(f"{x:.9f} {y:.9f}" for x, y in [*ring, ring[0]]) + "))"
+    rows = [(0, long, 20_001), (1, "\n polygon((.5 1., 2 0,\t3 +4,.5 1.)) ", 4),
+            (2, "POLYGON ((0 0, 1 0, 1 1)) x", None), (3, "POLYGON ((0 0, 1 0, 1 1)", None),
+            (4, "POLYGON ((0 0, 1 zero, 1 1))", None), (5, "POLYGON EMPTY", None), (6, "", None)]
+    table = spark.createDataFrame(rows, "i int, g string, n int")
+    parts = parse_geometry(F.lit("wkt"), F.col("g"))
+    got = {r.i: r.m for r in table.select("i", F.size(parts[0][0]).alias("m"), parts.isNull().alias("z"))
+           .select("i", F.when(~F.col("z"), F.col("m")).alias("m")).collect()}
+    assert got == {i: n for i, _, n in rows}

@@ -62,3 +62,13 @@ def test_dump_stream_matches_batch_after_restart(spark, data_root):
     _write(files[3:])
     stream = run_dumps(spark, landing, state, communities, max_files_per_trigger=2)
     assert _same(stream.merged_table(), P.merge_post_dumps(spark, odd))
+
+
+def test_streams_read_tables_that_are_folders(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for table in ("chicago_incidents", "seattle_incidents"):
+        Tables(spark, odd).get(table).repartition(3).write.parquet(f"{landing}/{table}.parquet")
+    stream = run_feeds(spark, landing, tempfile.mkdtemp(prefix="stream-state-"),
+                       Tables(spark, odd).offense_taxonomy)
+    assert _same(stream.clean_table(), I.unified_incidents(spark, odd))

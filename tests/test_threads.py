@@ -47,3 +47,9 @@ def test_depth_matches_parent_walk(spark):
         return None if d is None else d + 1
 
     assert got == {c: walk(c) for c in parent}
+
+
+def test_depth_of_a_long_thread(spark):
+    recs = [_rec(f"c{i}", "t3_p", "t3_p" if i == 0 else f"t1_c{i - 1}", i) for i in range(1100)]
+    got = {r.comment_id: r.depth for r in thread_depth(spark.createDataFrame(recs, COLS)).collect()}
+    assert got == {f"c{i}": i for i in range(1100)}
