@@ -99,7 +99,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-(np.stack([*scores, np.ones(n)], 1) @ self.blend)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, rounds: int = 3,
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6_000, rounds: int = 3,
                 sure: float = 0.97) -> QualityModel | None:
     """Fit on at most ``sample`` labelled and as many unlabelled documents, chosen by hash.
 
