@@ -17,14 +17,15 @@ from civiclens.session import discard, materialize
 PAIRS_PER_STRAY = 20
 
 
-def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame],
-                      threshold: float) -> DataFrame:
+def bucket_components(keyed: DataFrame, texts: DataFrame,
+                      similarity: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """Groups of items that links of at least ``threshold`` similarity connect.
 
-    ``keyed``, a written table, has ``id`` and ``keys``, an array of bucket keys; ``compare`` takes
-    distinct pairs (``a``, ``b``) and returns a written table (see ``materialize``) of them with
-    their exact ``similarity``, where 1 - similarity must be a metric (as the Jaccard distance
-    is). Returns ``id`` and ``component`` (its smallest id) of every item with a link.
+    ``keyed``, a written table, has ``id`` and ``keys``, an array of bucket keys; ``texts`` has
+    ``id`` and ``text``, and rows of one id have one text. ``similarity`` takes pairs (``a``, ``b``,
+    ``text_a``, ``text_b``) and returns ``a``, ``b`` and their exact ``similarity``, where
+    1 - similarity must be a metric (as the Jaccard distance is). Returns ``id`` and ``component``
+    (its smallest id) of every item with a link.
 
     First each bucket's members are compared with its smallest member only, so a bucket of
     thousands of copies costs thousands of comparisons, not millions. Members that this leaves
@@ -37,10 +38,22 @@ def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame
     leaders = (rows.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
                .where("last > leader").select("key", "leader"))
     members = materialize(rows.join(leaders, "key").where("id <> leader").distinct(), "buckets")
+    ids = members.select("id").union(members.select("leader")).distinct()
+    needed = materialize(texts.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]),
+                         "bucket-texts")
+
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+        # comparing takes long for few bytes, so it is spread by number, not by size
+        return materialize(similarity(both.repartition(tasks)), "similarities")
+
     star = compare(members.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
     close = F.col("similarity") >= threshold
     links = star.where(close).select("a", "b")
-    tables = [members, star]
+    tables = [members, needed, star]
     groups = materialize(connected_components(links), "groups")
 
     def apart(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -86,10 +99,9 @@ def bucket_components(keyed: DataFrame, compare: Callable[[DataFrame], DataFrame
     return groups
 
 
-def text_similarity(texts: DataFrame, pairs: DataFrame, cut: Callable, size: int) -> DataFrame:
-    """``pairs`` (a, b) with the Jaccard ``similarity`` of their texts' shingle sets, as a written
-    table. ``texts`` has ``id`` and ``text``; rows of one id have one text. ``cut`` makes the
-    shingles of ``size`` parts."""
+def text_similarity(pairs: DataFrame, cut: Callable, size: int) -> DataFrame:
+    """``pairs`` (a, b, text_a, text_b) with the Jaccard ``similarity`` of their texts' shingle
+    sets in place of the texts. ``cut`` makes the shingles of ``size`` parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_a", 1_000_000):
@@ -97,13 +109,4 @@ def text_similarity(texts: DataFrame, pairs: DataFrame, cut: Callable, size: int
                 yield pa.RecordBatch.from_arrays(
                     [part.column("a"), part.column("b"), pa.array(found)], ["a", "b", "similarity"])
 
-    pairs = materialize(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = materialize(texts.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]),
-                         "pair-texts")
-    side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
-    compared = materialize(
-        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-        .mapInArrow(run, "a long, b long, similarity double"), "similarities")
-    discard(pairs, needed)
-    return compared
+    return pairs.mapInArrow(run, "a long, b long, similarity double")

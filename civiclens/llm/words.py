@@ -73,14 +73,6 @@ def word_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles(row, hashes[code], size)
 
 
-def character_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of the runs of ``size`` characters of each text."""
-    texts = texts.to_pylist()
-    characters = np.frombuffer("".join(texts).encode("utf-32-le"), "u4").astype("u8")
-    row = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), "i8", len(texts)))
-    return shingles(row, characters, size)
-
-
 def distinct(row: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, element, count) of the distinct elements of each row, in order.
 
