@@ -90,6 +90,43 @@ def trend_series_from(monthly: DataFrame, categories: tuple[str, ...] = TREND_CA
                     "year_month", "real_crime_count", "reddit_mention_count"))
 
 
+def discussion_lag_from(monthly: DataFrame, max_lag: int = 6) -> DataFrame:
+    """Correlation of a month's incidents with the mentions ``lag`` months later.
+
+    A city's span runs over the months that both sides cover; a category without a row in one of
+    them counts 0 there. Cities without common months give no rows. The correlation is null with
+    fewer than two pairs or when one side never changes.
+    """
+    counts = monthly.select("city", "crime_category", "real_crime_count", "reddit_mention_count",
+                            (F.col("year") * 12 + F.col("month")).alias("at"))
+    recorded = F.when(F.col("real_crime_count") > 0, F.col("at"))
+    discussed = F.when(F.col("reddit_mention_count") > 0, F.col("at"))
+    spans = (counts.groupBy("city")
+             .agg(F.min(recorded).alias("r0"), F.max(recorded).alias("r1"),
+                  F.min(discussed).alias("d0"), F.max(discussed).alias("d1"))
+             .where(F.col("r0").isNotNull() & F.col("d0").isNotNull())
+             .select("city", F.greatest("r0", "d0").alias("start"), F.least("r1", "d1").alias("end"))
+             .where(F.col("start") <= F.col("end")))
+    grid = (counts.select("city", "crime_category").distinct().join(spans, "city")
+            .withColumn("at", F.explode(F.sequence("start", "end")))
+            .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+            .withColumn("later", F.col("at") + F.col("lag")))
+    key = ["city", "crime_category"]
+    pairs = (grid.join(counts.select(*key, "at", F.col("real_crime_count").alias("_x")),
+                       [*key, "at"], "left")
+             .join(counts.select(*key, F.col("at").alias("later"),
+                                 F.col("reddit_mention_count").alias("_y")), [*key, "later"], "left"))
+    inside = F.col("later") <= F.col("end")
+    x, y = (F.when(inside, F.coalesce(c, F.lit(0)).cast("double")) for c in ("_x", "_y"))
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    # corr() fails on a side that never changes
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return (pairs.select(*key, "lag", x.alias("x"), y.alias("y")).groupBy(*key, "lag")
+            .agg(F.count("x").alias("months"),
+                 F.when(varied, round_half_even(bounded, 4)).alias("correlation")))
+
+
 def hourly_comparison_from(unified: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per city and hour 0-23: incident and forum record counts and their shares."""
     inc = (unified.where(F.col("hour").isNotNull()).groupBy("city", "hour")
@@ -167,6 +204,11 @@ def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return trend_series_from(PerceptionRun(spark, base_dir).monthly())
 
 
+def discussion_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether discussion follows recorded crime, by lag of zero to six months."""
+    return discussion_lag_from(PerceptionRun(spark, base_dir).monthly())
+
+
 def hourly_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     use_utc(spark)
