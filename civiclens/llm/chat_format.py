@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclens.session import discard, materialize
 from civiclens.sources.tables import read_table
 
 PACK_CHARS = 1_000_000
@@ -71,22 +72,47 @@ def build_pack(conversations: list[tuple[int, list[tuple[str, str]]]]) -> dict:
     return {"text": "".join(pieces), "turns": turns, "conversations": last}
 
 
+def _crowded(said: DataFrame, pack_chars: int) -> DataFrame:
+    """``conv_id``, ``start`` and ``part`` of the conversations that begin with turns of which the
+    conversations have more than ``pack_chars`` characters: the hash of the longest such start, and
+    a number that those with the same next turn share."""
+    crowded = said.groupBy("root").agg(F.sum("chars").alias("n")).where(F.col("n") > pack_chars)
+    starts = F.aggregate("said", F.array().cast("array<bigint>"), lambda done, t: F.concat(
+        done, F.array(F.xxhash64(F.get(done, F.size(done) - 1), t["role"], t["text"]))))
+    steps = F.transform("starts", lambda start, at: F.struct(
+        at.alias("depth"), start.alias("start"), F.get("starts", at + 1).alias("next")))
+    # only hashes are joined here, not texts
+    hashed = said.select("root", "conv_id", "chars", starts.alias("starts"))
+    paths = materialize(hashed.join(crowded.select("root"), "root", "left_semi")
+                        .select("conv_id", "chars", F.inline(steps)), "conversation-starts")
+    large = paths.groupBy("start").agg(F.sum("chars").alias("n")).where(F.col("n") > pack_chars)
+    last = (paths.join(large.select("start"), "start", "left_semi").groupBy("conv_id")
+            .agg(F.max(F.struct("depth", "start", "next", "chars")).alias("last"))
+            .select("conv_id", "last.start", "last.next", "last.chars"))
+    parts = last.groupBy("start").agg(F.ceil(F.sum("chars") / pack_chars).alias("parts"))
+    placed = materialize(last.join(parts, "start").select("conv_id", "start", F.pmod(
+        F.coalesce("next", F.xxhash64("conv_id")), "parts").cast("int").alias("part")), "packs")
+    discard(paths)
+    return placed
+
+
 def format_conversations(rows: DataFrame, pack_chars: int = PACK_CHARS) -> DataFrame:
     """Packs of all conversations in ``rows`` (conv_id, turn, role, text); see PACKS.
 
     Turns go by ``turn``, equal ones by role and text; repeated rows are turns of their own. Null
     roles and texts count as empty. Where conversations with one first turn have more than about
-    ``pack_chars`` characters in all, they are split by hash over several packs, each with its own
-    copy of what they share, so no task holds more than that or one conversation. Other columns
-    are ignored; an empty table gives an empty result.
+    ``pack_chars`` characters in all, they are split by their following turns over several packs of
+    about that size, each with its own copy of what comes before. Only equal conversations that
+    are still too many are split by hash. Other columns are ignored; an empty table gives an empty
+    result.
     """
     blank = lambda c: F.coalesce(c, F.lit("")).alias(c)
     said = (rows.select("conv_id", "turn", blank("role"), blank("text")).groupBy("conv_id")
             .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("said"),
                  F.sum(F.length(F.coalesce("text", F.lit(""))) + 40).alias("chars"))
-            .withColumn("root", F.md5(F.to_json(F.struct(F.col("said")[0]["role"], F.col("said")[0]["text"])))))
-    parts = said.groupBy("root").agg(F.ceil(F.sum("chars") / pack_chars).cast("int").alias("parts"))
-    dealt = said.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("conv_id"), "parts"))
+            .withColumn("root", F.xxhash64(F.col("said")[0]["role"], F.col("said")[0]["text"])))
+    dealt = (said.join(_crowded(said, pack_chars), "conv_id", "left")
+             .withColumns({"start": F.coalesce("start", "root"), "part": F.coalesce("part", F.lit(-1))}))
 
     def run(table):
         pack = build_pack([(c, [(t["role"], t["text"]) for t in s]) for c, s in
@@ -99,7 +125,7 @@ def format_conversations(rows: DataFrame, pack_chars: int = PACK_CHARS) -> DataF
     conversation = pa.struct([("conv_id", pa.int64()), ("last_turn", pa.int32())])
     schema = pa.schema([("text", pa.string()), ("turns", pa.list_(turn)),
                         ("conversations", pa.list_(conversation))])
-    return dealt.select("root", "part", "conv_id", "said").groupBy("root", "part").applyInArrow(run, PACKS)
+    return dealt.select("start", "part", "conv_id", "said").groupBy("start", "part").applyInArrow(run, PACKS)
 
 
 def read_conversations(packs: DataFrame) -> DataFrame:

@@ -36,6 +36,22 @@ def test_conversations_come_back(spark):
     assert conversation_digests(table.limit(0)).count() == 0
 
 
+def test_large_trees_are_split_by_their_branches(spark):
+    # made-up turns: all talks share the first, and 20 each also the second and third
+    talks = {c: [("system", "be brief"), ("user", f"topic {c % 12}."), ("assistant", f"about {c % 12}. " * 20),
+                 ("user", f"question {c}")] for c in range(240)}
+    talks |= {c: [("system", "be brief"), ("user", "the same")] for c in range(1000, 1200)}
+    rows = [(c, n, r, t) for c, talk in talks.items() for n, (r, t) in enumerate(talk)]
+    packs = format_conversations(spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string"), 10_000).cache()
+    back = {r.conv_id: [tuple(t) for t in r.turns] for r in read_conversations(packs).collect()}
+    assert back == talks
+    texts = [p.text for p in packs.collect()]
+    assert len(texts) > 3
+    for topic in range(12):
+        assert sum(t.count(f"\ntopic {topic}.") for t in texts) == 1
+
+
 def test_pages_come_back_by_range(spark, tmp_path):
     page = "<p>é</p>" * 300
     pages = [(1, "http://www.a.org/x?q=1", page), (2, "http://b.a.org", page), (3, "http://a.org/x", "short"),
