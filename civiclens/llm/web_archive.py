@@ -173,9 +173,9 @@ def _read_range(spark: SparkSession, file: str, offset: int, length: int) -> byt
 
 
 def read_captures(spark: SparkSession, archive: str, path: str) -> DataFrame:
-    """Every capture in the index, read from its byte range: ``page_id``, ``record_type``,
-    ``refers_to``, ``payload_bytes`` and ``payload_digest`` (those of revisits from what they
-    refer to)."""
+    """Every capture in the index: ``page_id``, ``record_type``, ``refers_to``, ``payload_bytes``
+    and ``payload_digest`` (those of revisits from what they refer to). As all records are wanted,
+    each file is read once as a whole and cut at the index's offsets."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.column("block").to_pylist():
