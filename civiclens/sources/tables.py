@@ -35,6 +35,10 @@ SCHEMAS: dict[str, T.StructType] = {
         + _text("dump_city", "subreddit", "title", "selftext", "body", "score", "num_comments",
                 "created_utc", "author", "permalink", "link_id", "parent_id")
     ),
+    "forum_replies": T.StructType(
+        _text("source_file") + [T.StructField("file_pos", T.LongType())] + _text("text")
+    ),
+    "raw_files": T.StructType(_text("path", "city", "feed", "content")),
     "neighborhood_shapes": T.StructType(
         [T.StructField("shape_id", T.LongType())]
         + _text("city", "name", "secondary_name", "large_name", "geom_format", "geometry")
@@ -57,6 +61,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "sentiment_lexicon": T.StructType(
         [T.StructField("token", T.StringType()), T.StructField("valence", T.DoubleType())]
     ),
+    "sentiment_modifiers": T.StructType(
+        _text("phrase", "kind") + [T.StructField("value", T.DoubleType())]
+    ),
     "stop_terms": T.StructType(
         [T.StructField("term", T.StringType()), T.StructField("custom", T.BooleanType())]
     ),
