@@ -132,7 +132,3 @@ SEATTLE = CitySpec(
 )
 
 CITIES = {c.name: c for c in (CHICAGO, SEATTLE)}
-
-# Largest lookup table that is turned into an in-plan map literal; beyond this the
-# jobs fall back to a join, so no lookup of unknown size is inlined in a plan.
-MAX_INLINE_LOOKUP = 20000

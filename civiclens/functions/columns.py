@@ -15,7 +15,7 @@ from civiclens.config import NULL_TOKENS, TOMBSTONES
 
 # Unicode-aware whitespace class ((?U) makes \s match no-break and other spaces).
 _WS = r"(?U)\s"
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:

@@ -7,11 +7,13 @@ can then be read as text, which still shows what kind of value it was.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclens.operators.lookup import with_value
+
 _INSIDE = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?![0-9.eE+-])"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,11 +21,6 @@ _TEXTS = "array<string>"
 _BLANK = " \t\n\r\f\v\u0085\u00a0\u2028\u2029\ufeff"
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _marked(text: Column) -> Column:
     """JSON text with an ``s`` before the text of each string, and with numbers in quotes."""
     strings = F.regexp_replace(text, rf'(?s)"({_INSIDE})"', '"s$1"')
@@ -42,7 +39,7 @@ def _objects(value: Column) -> Column:
     data = F.when(value.contains('"sdata"'), F.from_json(value, "sdata string", _STRICT)["sdata"])
     objects = lambda items: F.filter(F.from_json(items, _TEXTS, _STRICT), lambda x: x.startswith("{"))
     none = F.array().cast(_TEXTS)
-    return _with(data, lambda d: F.when(value.rlike(r"^\s*\["), objects(value))
+    return with_value(data, lambda d: F.when(value.rlike(r"^\s*\["), objects(value))
                  .when(d.startswith("["), objects(d))
                  .when(value.rlike(r"^\s*\{"), F.array(value)).otherwise(none))
 
@@ -63,7 +60,7 @@ def read_json_records(files: DataFrame, content: str, fields: Sequence[str]) ->
     whole = trimmed.withColumn("_whole", _is_json(F.col("_text")))
     values = (F.when(F.col("_whole"), F.array("_text"))
               .when(F.col("_text").startswith("{"), F.split("_text", r"\r?\n")))
-    records = F.transform(values, lambda text: _with(
+    records = F.transform(values, lambda text: with_value(
         _marked(text), lambda value: F.when(_is_json(value), _objects(value))))
     found = (whole.select(*kept, F.posexplode(F.flatten(F.filter(records, lambda r: r.isNotNull())))
                           .alias("record_no", "_record"))

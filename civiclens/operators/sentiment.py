@@ -1,37 +1,28 @@
-"""Rule-based contextual sentiment as Spark column expressions.
-
-A text is split into words; each word found in the lexicon gets its valence, then
-the rules of Hutto and Gilbert (ICWSM 2014) adjust it using the three words before it:
-
-* degree words raise or lower the magnitude (scaled by 1, 0.95, 0.9 with distance);
-* an all-capitals sentiment word in a text that also has lower-case words is stressed;
-* each negation among the three preceding words flips and damps the valence;
-* valences before the first "but" are halved, those after it weighted 1.5;
-* exclamation marks (up to four) and repeated question marks push the sum away
-  from zero.
-
-The sum is normalized with ``s / sqrt(s^2 + 15)``. Every step is an array
-higher-order function on the word array, so a record is scored in one projection
-inside the JVM; a lexicon too large to inline is applied by a broadcast join on the
-exploded words, keeping each word's position so the rules still see its neighbours.
+"""Rule-based sentiment in context, after Hutto and Gilbert (ICWSM 2014), as column expressions.
+
+A text is read word by word. At each word the longest known phrase is taken: a sentiment word from the
+lexicon, an idiom with a valence of its own, or a modifier. The last three words before a sentiment word
+may modify it, the nearest first:
+
+* a degree phrase strengthens or weakens it, less with distance;
+* a factor multiplies it: negation flips it, and phrases like "never so" or "without doubt" are the
+  exceptions to negation.
+
+A sentiment or degree word in capitals counts more if other words aren't. What comes before the first
+"but" counts half, what comes after it counts one and a half. Exclamation and question marks push the
+sum away from zero, and ``s / sqrt(s^2 + 15)`` brings it into -1..1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclens.config import MAX_INLINE_LOOKUP
 from civiclens.functions import columns as C
-from civiclens.operators.relational import bounded_broadcast
+from civiclens.operators.lookup import phrase_lookup
 
-# Rule constants of the published method.
-BOOST_UP = 0.293
-BOOST_DOWN = -0.293
+# Constants of the published method.
 CAPS_STRESS = 0.733
-NEGATION_SCALE = -0.74
 BEFORE_BUT = 0.5
 AFTER_BUT = 1.5
 EXCLAMATION_STEP = 0.292
@@ -41,88 +32,46 @@ QUESTION_CAP = 0.96
 NORMALIZE_ALPHA = 15.0
 DISTANCE_SCALE = (1.0, 0.95, 0.9)
 
-# Degree words that raise the next sentiment word's magnitude.
-BOOSTERS_UP = (
-    "absolutely", "amazingly", "awfully", "completely", "considerable", "considerably",
-    "decidedly", "deeply", "effing", "enormous", "enormously", "entirely", "especially",
-    "exceptional", "exceptionally", "extreme", "extremely", "fabulously", "flipping",
-    "flippin", "frackin", "fracking", "fricking", "frickin", "frigging", "friggin", "fully",
-    "fuckin", "fucking", "fuggin", "fugging", "greatly", "hella", "highly", "hugely",
-    "incredible", "incredibly", "intensely", "major", "majorly", "more", "most",
-    "particularly", "purely", "quite", "really", "remarkably", "so", "substantially",
-    "thoroughly", "total", "totally", "tremendous", "tremendously", "uber", "unbelievably",
-    "unusually", "utter", "utterly", "very",
-)
-# Degree words that lower it.
-BOOSTERS_DOWN = (
-    "almost", "barely", "hardly", "kinda", "kindof", "kind-of", "less", "little",
-    "marginal", "marginally", "occasional", "occasionally", "partly", "scarce", "scarcely",
-    "slight", "slightly", "somewhat", "sorta", "sortof", "sort-of",
-)
-# Negation words; any word ending in n't also negates.
-NEGATIONS = (
-    "aint", "arent", "cannot", "cant", "couldnt", "darent", "didnt", "doesnt", "ain't",
-    "aren't", "can't", "couldn't", "daren't", "didn't", "doesn't", "dont", "hadnt", "hasnt",
-    "havent", "isnt", "mightnt", "mustnt", "neither", "don't", "hadn't", "hasn't", "haven't",
-    "isn't", "mightn't", "mustn't", "neednt", "needn't", "never", "none", "nope", "nor", "not",
-    "nothing", "nowhere", "oughtnt", "shant", "shouldnt", "uhuh", "wasnt", "werent", "oughtn't",
-    "shan't", "shouldn't", "uh-uh", "wasn't", "weren't", "without", "wont", "wouldnt", "won't",
-    "wouldn't", "rarely", "seldom", "despite",
-)
-
-_EDGE_PUNCT = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
+WORD = r"[\p{L}\p{M}\p{N}]+(?:'[\p{L}\p{M}\p{N}]+)*"
+_STATE = ("struct<free: int, before: array<struct<end: int, kind: string, value: double, caps: boolean>>, "
+          "total: double, hits: int>")
 
 
 def words_of(text: Column) -> Column:
-    """Whitespace-separated words with edge punctuation removed; one-letter words dropped."""
-    raw = F.split(F.coalesce(text, F.lit("")), r"\s+")
-    stripped = F.transform(raw, lambda w: F.regexp_replace(w, _EDGE_PUNCT, ""))
-    return F.filter(stripped, lambda w: F.length(w) > 1)
+    """The words as written; apostrophes inside a word belong to it, hyphens and quotes don't."""
+    return F.regexp_extract_all(F.replace(F.coalesce(text, F.lit("")), F.lit("’"), F.lit("'")), F.lit(WORD), 0)
 
 
-def _is_caps(w: Column) -> Column:
-    return (w == F.upper(w)) & (w != F.lower(w))
+def _is_caps(word: Column) -> Column:
+    return (word == F.upper(word)) & (word != F.lower(word))
 
 
-def _booster_map() -> Column:
-    pairs = [(w, BOOST_UP) for w in BOOSTERS_UP] + [(w, BOOST_DOWN) for w in BOOSTERS_DOWN]
-    return F.create_map(*[F.lit(x) for p in pairs for x in p])
+def _modified(valence: Column, at: Column, before: Column) -> Column:
+    """A valence after the modifiers that end at most three words before position ``at``."""
+    def apply(value: Column, m: Column) -> Column:
+        scale = F.get(F.array(*map(F.lit, DISTANCE_SCALE)), at - m["end"])
+        degree = value + F.signum(value) * scale * (m["value"] + F.when(m["caps"], CAPS_STRESS).otherwise(0.0))
+        return (F.when(scale.isNull(), value).when(m["kind"] == "degree", degree)
+                .otherwise(value * m["value"]))
 
+    return F.aggregate(before, valence, apply)
 
-def _negations() -> Column:
-    return F.array(*[F.lit(w) for w in NEGATIONS])
 
-
-def _is_negation(w: Column) -> Column:
-    return F.array_contains(_negations(), w) | w.endswith("n't")
-
-
-def adjusted(words: Column, lw: Column, i: Column, v: Column, cap_diff: Column,
-             but_at: Column) -> Column:
-    """Valence ``v`` of the word at 0-based ``i`` after the word-level rules.
-
-    ``words`` are the words as written and ``lw`` the same words lower-cased. The
-    result is one sum times one product of factors, so the expression grows
-    linearly with the number of rules.
-    """
-    sign = F.signum(v)
-    word = F.element_at(words, i + 1)
-    caps = F.when(cap_diff & _is_caps(word), sign * F.lit(CAPS_STRESS)).otherwise(F.lit(0.0))
-    boosters = _booster_map()
-    boost = F.lit(0.0)
-    negation = F.lit(1.0)
-    for j, scale in enumerate(DISTANCE_SCALE, start=1):
-        has = i - j >= 0
-        prev = F.when(has, F.element_at(lw, i - j + 1))
-        prev_raw = F.when(has, F.element_at(words, i - j + 1))
-        b = F.try_element_at(boosters, prev)
-        stress = F.when(cap_diff & _is_caps(prev_raw), F.signum(b) * F.lit(CAPS_STRESS)).otherwise(F.lit(0.0))
-        boost = boost + F.coalesce((b + stress) * F.lit(scale) * sign, F.lit(0.0))
-        negation = negation * F.when(F.coalesce(_is_negation(prev), F.lit(False)),
-                                     F.lit(NEGATION_SCALE)).otherwise(F.lit(1.0))
-    but_w = (F.when(but_at.isNull(), F.lit(1.0)).when(i < but_at, F.lit(BEFORE_BUT))
-             .when(i > but_at, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)))
-    return (v + caps + boost) * negation * but_w
+def _read(state: Column, found: Column, but_at: Column) -> Column:
+    """The fold's next state after the phrase ``found``; one inside an earlier phrase changes nothing."""
+    at, kind, caps = found["at"], found["kind"], found["caps"]
+    end = at + found["words"]
+    modifier = F.struct(end.alias("end"), kind.alias("kind"), found["value"].alias("value"), caps.alias("caps"))
+    stressed = found["value"] + F.when(caps, F.signum(found["value"]) * CAPS_STRESS).otherwise(0.0)
+    valence = F.when(kind == "idiom", found["value"]).otherwise(_modified(stressed, at, state["before"]))
+    weight = F.when(at < but_at, BEFORE_BUT).when(at > but_at, AFTER_BUT).otherwise(1.0)
+    modifies = kind.isin("degree", "factor")
+    # three words hold three modifiers at most
+    before = F.when(modifies, F.slice(F.concat(F.array(modifier), state["before"]), 1, 3)).otherwise(state["before"])
+    return F.when(at < state["free"], state).otherwise(F.struct(
+        end.alias("free"), before.alias("before"),
+        (state["total"] + F.when(modifies, 0.0).otherwise(valence * weight)).alias("total"),
+        (state["hits"] + F.when(modifies, 0).otherwise(1)).alias("hits")).cast(_STATE))
 
 
 def punctuation_boost(text: Column, total: Column) -> Column:
@@ -132,65 +81,47 @@ def punctuation_boost(text: Column, total: Column) -> Column:
     ep = F.least(bangs, F.lit(EXCLAMATION_MAX)) * F.lit(EXCLAMATION_STEP)
     qm = (F.when(quest <= 1, F.lit(0.0)).when(quest <= 3, quest * F.lit(QUESTION_STEP))
           .otherwise(F.lit(QUESTION_CAP)))
-    amp = ep + qm
-    return F.when(total > 0, total + amp).when(total < 0, total - amp).otherwise(total)
+    return total + F.signum(total) * (ep + qm)
 
 
 def normalized(total: Column) -> Column:
-    s = total / F.sqrt(total * total + F.lit(NORMALIZE_ALPHA))
-    return C.round_half_even(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s)), 4)
-
-
-def with_context(df: DataFrame, text: str) -> DataFrame:
-    """Adds words ``_w``, lower-cased words ``_lw``, mixed-case flag ``_cd`` and the
-    index of the first "but" ``_but`` as columns, in
-    two projections, so the word rules refer to computed arrays instead of
-    re-splitting the text for every word they look at."""
-    words = df.withColumn("_w", words_of(F.col(text)))
-    w = F.col("_w")
-    lw = F.transform(w, lambda x: F.lower(x))
-    cap_diff = F.exists(w, _is_caps) & F.exists(w, lambda x: ~_is_caps(x))
-    pos = F.array_position(lw, "but")
-    return words.withColumns({"_lw": lw, "_cd": cap_diff, "_but": F.when(pos > 0, pos - 1)})
-
-
-def score_inline(df: DataFrame, text: str, lexmap: Column) -> DataFrame:
-    """Adds ``hits`` and ``sentiment_compound`` against an inline lexicon map."""
-    ctx = with_context(df, text)
-    words, lw, cap_diff, but_at = F.col("_w"), F.col("_lw"), F.col("_cd"), F.col("_but")
-    vals = F.transform(lw, lambda x, i: F.struct(i.alias("i"), F.try_element_at(lexmap, x).alias("v")))
-    ctx = ctx.withColumn("_hits", F.filter(vals, lambda s: s["v"].isNotNull()))
-    scored = F.transform(F.col("_hits"), lambda s: adjusted(words, lw, s["i"], s["v"], cap_diff, but_at))
-    total = F.aggregate(scored, F.lit(0.0), lambda a, v: a + v)
-    return (ctx.withColumns({"hits": F.size("_hits").cast("int"),
-                             "sentiment_compound": normalized(punctuation_boost(F.col(text), total))})
-            .drop("_w", "_lw", "_cd", "_but", "_hits"))
-
-
-def score_by_join(df: DataFrame, key: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """Contextual sentiment for lexicons too large to inline."""
-    ctx = with_context(df.select(*key, text), text)
-    toks = ctx.select("*", F.posexplode("_lw").alias("_i", "token"))
-    lex = bounded_broadcast(lexicon.select("token", F.col("valence").alias("_v")), 10_000_000)
-    hit = toks.join(lex, "token").select(
-        *key, adjusted(F.col("_w"), F.col("_lw"), F.col("_i"), F.col("_v"), F.col("_cd"),
-                 F.col("_but")).alias("_a"))
-    sums = hit.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("hits"), F.sum("_a").alias("_s"))
-    out = df.join(sums, list(key), "left")
-    return (out.withColumn("hits", F.coalesce("hits", F.lit(0)))
-            .withColumn("sentiment_compound",
-                        normalized(punctuation_boost(F.col(text), F.coalesce("_s", F.lit(0.0)))))
-            .drop("_s"))
-
-
-def add_contextual_sentiment(df: DataFrame, key: Sequence[str], text: str,
-                             lexicon: DataFrame) -> DataFrame:
-    """Adds ``hits``, ``sentiment_compound`` and ``sentiment_label``."""
-    rows = lexicon.select("token", "valence").limit(MAX_INLINE_LOOKUP + 1).collect()
-    if len(rows) <= MAX_INLINE_LOOKUP:
-        lexmap = (F.create_map(*[F.lit(x) for r in rows for x in (r.token.lower(), float(r.valence))])
-                  if rows else F.create_map().cast("map<string,double>"))
-        out = score_inline(df, text, lexmap)
-    else:
-        out = score_by_join(df, key, text, lexicon)
-    return out.withColumn("sentiment_label", C.sentiment_label("sentiment_compound"))
+    return C.round_half_even(total / F.sqrt(total * total + F.lit(NORMALIZE_ALPHA)), 4)
+
+
+def known_phrases(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """(``scope``, ``phrase``, ``value``): lexicon words and modifiers; a word in both is a sentiment word."""
+    words = lexicon.select(F.lower("token").alias("phrase"), F.lit("word").alias("kind"),
+                           F.col("valence").alias("value"))
+    others = modifiers.select(F.lower("phrase").alias("phrase"), "kind", "value").join(
+        words.select("phrase"), "phrase", "left_anti")
+    return words.unionByName(others).select(
+        F.lit("").alias("scope"), words_of(F.col("phrase")).alias("phrase"), F.struct("kind", "value").alias("value"))
+
+
+def add_contextual_sentiment(df: DataFrame, text: str, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Adds ``hits``, ``sentiment_compound`` and ``sentiment_label`` of the column ``text``.
+
+    ``hits`` counts sentiment words and idioms. Null texts and texts without any are neutral, 0.
+    """
+    find = phrase_lookup(known_phrases(lexicon, modifiers))
+    words, low = F.col("_words"), F.col("_low")
+
+    def described(_: Column, at: Column) -> Column:
+        longest = F.get(find(F.lit(""), low, at), F.lit(0))
+        return F.struct(at.alias("at"), longest["words"].alias("words"), longest["value"]["kind"].alias("kind"),
+                        longest["value"]["value"].alias("value"))
+
+    caps = lambda p: F.col("_mixed") & F.forall(F.slice(words, p["at"] + 1, p["words"]), _is_caps)
+    start = F.struct(F.lit(0).alias("free"), F.array().alias("before"), F.lit(0.0).alias("total"),
+                     F.lit(0).alias("hits")).cast(_STATE)
+    read = (df.withColumn("_words", words_of(F.col(text)))
+            .withColumns({"_low": F.transform(words, F.lower),
+                          "_mixed": F.exists(words, _is_caps) & F.exists(words, lambda w: ~_is_caps(w))})
+            .withColumns({"_found": F.filter(F.transform(low, described), lambda p: p["kind"].isNotNull()),
+                          "_but": F.nullif(F.array_position(low, F.lit("but")), F.lit(0)) - 1})
+            .withColumn("_found", F.transform("_found", lambda p: p.withField("caps", caps(p))))
+            .withColumn("_read", F.aggregate("_found", start, lambda s, p: _read(s, p, F.col("_but")))))
+    return (read.withColumn("hits", F.col("_read.hits"))
+            .withColumn("sentiment_compound", normalized(punctuation_boost(F.col(text), F.col("_read.total"))))
+            .withColumn("sentiment_label", C.sentiment_label("sentiment_compound"))
+            .drop("_words", "_low", "_mixed", "_found", "_but", "_read"))

@@ -1,23 +1,20 @@
 """Text tagging on Spark columns: keyword rules, lexicon sentiment and gazetteer places.
 
-Lookup tables (rules, lexicon, gazetteer) are small and fixed in size. When a table
-fits the inline limit it is compiled into the plan (an ordered ``CASE`` chain or a map
-literal), so tagging is one projection with no shuffle. Larger tables take a join path
-that explodes tokens, joins the table and regroups by the record key.
+Rules, lexicon and gazetteer are small tables that don't grow with the data. They become part of the
+plan, so tagging is one projection with no shuffle, and a word's lookup takes the same time however
+many entries there are.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclens.config import MAX_INLINE_LOOKUP
 from civiclens.functions import columns as C
-from civiclens.operators.relational import bounded_broadcast
+from civiclens.operators.lookup import lookup, phrase_lookup
 
 SENTIMENT_TOKEN = r"[\p{L}']+"
 PLACE_TOKEN = r"[\p{L}\p{N}']+"
@@ -57,15 +54,6 @@ def classify_keywords(text: Column, rules: Column, default: str = "Other") -> Co
 
 # --------------------------------------------------------------------------- sentiment
 
-def lexicon_map(lexicon: DataFrame) -> Column | None:
-    rows = lexicon.select("token", "valence").limit(MAX_INLINE_LOOKUP + 1).collect()
-    if len(rows) > MAX_INLINE_LOOKUP:
-        return None
-    if not rows:
-        return F.create_map().cast("map<string,double>")
-    return F.create_map(*[F.lit(x) for r in rows for x in (r.token, float(r.valence))])
-
-
 def sentiment_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(SENTIMENT_TOKEN), 0)
 
@@ -75,107 +63,34 @@ def compound(total: Column) -> Column:
     return C.round_half_even(total / F.sqrt(total * total + F.lit(15.0)), 4)
 
 
-def lexicon_sentiment(text: Column, lexmap: Column) -> tuple[Column, Column]:
-    """(hits, compound) of the text against an inline lexicon map."""
-    vals = F.filter(F.transform(sentiment_tokens(text), lambda t: F.try_element_at(lexmap, t)),
-                    lambda v: v.isNotNull())
-    total = F.aggregate(vals, F.lit(0.0), lambda a, v: a + v)
-    return F.size(vals).cast("int"), compound(total)
-
-
-def lexicon_sentiment_by_join(df: DataFrame, key: Sequence[str], text: str,
-                              lexicon: DataFrame) -> DataFrame:
-    """Sentiment for lexicons too large to inline: explode, join, regroup by key."""
-    toks = df.select(*key, F.explode(sentiment_tokens(F.col(text))).alias("token"))
-    hits = (toks.join(bounded_broadcast(lexicon.select("token", "valence")), "token")
-            .groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("hits"),
-                               F.sum("valence").alias("_s")))
-    return (df.join(hits, list(key), "left")
-            .withColumn("hits", F.coalesce("hits", F.lit(0)))
-            .withColumn("sentiment_compound", compound(F.coalesce("_s", F.lit(0.0))))
-            .drop("_s"))
-
-
-def add_sentiment(df: DataFrame, key: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """Adds ``hits``, ``sentiment_compound`` and ``sentiment_label``."""
-    lexmap = lexicon_map(lexicon)
-    if lexmap is not None:
-        hits, comp = lexicon_sentiment(F.col(text), lexmap)
-        out = df.withColumns({"hits": hits, "sentiment_compound": comp})
-    else:
-        out = lexicon_sentiment_by_join(df, key, text, lexicon)
-    return out.withColumn("sentiment_label", C.sentiment_label("sentiment_compound"))
+def add_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """Adds ``hits``, ``sentiment_compound`` and ``sentiment_label`` from the words' valences alone."""
+    valence = lookup(lexicon.select(F.col("token").alias("key"), F.col("valence").alias("value")))
+    known = F.filter(F.transform(sentiment_tokens(F.col(text)), valence), lambda v: v.isNotNull())
+    return (df.withColumn("_known", known)
+            .withColumns({"hits": F.size("_known").cast("int"), "sentiment_compound": compound(
+                F.aggregate("_known", F.lit(0.0), lambda total, v: total + v))})
+            .withColumn("sentiment_label", C.sentiment_label("sentiment_compound")).drop("_known"))
 
 
 # --------------------------------------------------------------------------- places
 
-def place_tokens(text: Column, window: int = PLACE_WINDOW) -> Column:
-    head = F.substring(F.coalesce(text, F.lit("")), 1, window)
+def place_tokens(text: Column, window: int | None = None) -> Column:
+    text = F.coalesce(text, F.lit(""))
+    head = text if window is None else F.substring(text, 1, window)
     return F.regexp_extract_all(F.lower(head), F.lit(PLACE_TOKEN), 0)
 
 
-def gazetteer_keys(gazetteer: DataFrame) -> DataFrame:
-    """(city, key, name): a name's lower-cased tokens joined by single spaces."""
-    toks = F.regexp_extract_all(F.lower("name"), F.lit(PLACE_TOKEN), 0)
-    return gazetteer.select("city", F.array_join(toks, " ").alias("key"), "name",
-                            F.size(toks).alias("n_tokens")).where(F.col("n_tokens") > 0)
-
-
-def add_places(df: DataFrame, key: Sequence[str], text: str, gazetteer: DataFrame) -> DataFrame:
-    """Adds ``places`` (sorted distinct gazetteer names of the row's city found as
-    consecutive tokens in the first 1,000 characters) and ``locations_mentioned``."""
-    keys = gazetteer_keys(gazetteer)
-    rows = keys.limit(MAX_INLINE_LOOKUP + 1).collect()
-    if len(rows) <= MAX_INLINE_LOOKUP:
-        grouped: dict[str, list[str]] = {}
-        lengths: set[int] = set()
-        # first tokens of all names: a hashed set test that skips most positions
-        # before the (linear) map lookup
-        firsts = sorted({r.key.split(" ")[0] for r in rows})
-        for r in rows:
-            grouped.setdefault(f"{r.city}\u0001{r.key}", []).append(r.name)
-            lengths.add(int(r.n_tokens))
-        if grouped:
-            m = F.create_map(*[x for k, names in grouped.items()
-                               for x in (F.lit(k), F.array(*[F.lit(n) for n in sorted(names)]))])
-        # tokens as a column of their own, so the n-gram lambdas below index a
-        # computed array instead of re-running the tokenizer for every position
-        df = df.withColumn("_ptok", place_tokens(F.col(text)))
-        tok = F.col("_ptok")
-        found = []
-        for n in sorted(lengths):
-            grams = F.transform(
-                F.sequence(F.lit(1), F.size(tok) - F.lit(n - 1)),
-                lambda i, n=n: F.when(
-                    F.element_at(tok, i).isin(*firsts),
-                    F.try_element_at(m, F.concat(F.col("city"), F.lit("\u0001"),
-                                                 F.array_join(F.slice(tok, i, n), " ")))))
-            found.append(F.when(F.size(tok) >= n, grams))
-        if found:
-            flat = F.flatten(F.filter(F.concat(*[F.coalesce(f, F.array().cast("array<array<string>>"))
-                                                 for f in found]),
-                                      lambda a: a.isNotNull()))
-            places = F.array_sort(F.array_distinct(flat))
-        else:
-            places = F.array().cast("array<string>")
-        out = df.withColumn("places", places).drop("_ptok")
-    else:
-        out = _places_by_join(df, key, text, keys)
-    return out.withColumn("locations_mentioned", F.array_join("places", ", "))
-
-
-def _places_by_join(df: DataFrame, key: Sequence[str], text: str, keys: DataFrame) -> DataFrame:
-    max_n = keys.agg(F.max("n_tokens")).first()[0] or 0
-    tok = df.select(*key, "city", place_tokens(F.col(text)).alias("_tok"))
-    grams = None
-    for n in range(1, max_n + 1):
-        g = tok.where(F.size("_tok") >= n).select(
-            *key, "city",
-            F.explode(F.transform(F.sequence(F.lit(1), F.size("_tok") - F.lit(n - 1)),
-                                  lambda i, n=n: F.array_join(F.slice(F.col("_tok"), i, n), " ")))
-            .alias("key"))
-        grams = g if grams is None else grams.unionByName(g)
-    hits = (grams.join(bounded_broadcast(keys.select("city", "key", "name")), ["city", "key"])
-            .groupBy(*key).agg(F.array_sort(F.collect_set("name")).alias("places")))
-    return (df.join(hits, list(key), "left")
-            .withColumn("places", F.coalesce("places", F.array().cast("array<string>"))))
+def add_places(df: DataFrame, text: str, gazetteer: DataFrame) -> DataFrame:
+    """Adds ``places`` (sorted distinct gazetteer names of the row's ``city`` found as consecutive
+    tokens in the first 1,000 characters, nested names too) and ``locations_mentioned``."""
+    names = (gazetteer.select(F.col("city").alias("scope"), place_tokens(F.col("name")).alias("phrase"), "name")
+             .groupBy("scope", "phrase").agg(F.collect_set("name").alias("value")))
+    find = phrase_lookup(names)
+    tokens = F.col("_tokens")
+    # positions where no name starts give null, which flatten would pass on
+    named = F.flatten(F.filter(F.transform(tokens, lambda _, at: F.flatten(
+        find(F.col("city"), tokens, at)["value"])), lambda found: found.isNotNull()))
+    return (df.withColumn("_tokens", place_tokens(F.col(text), PLACE_WINDOW))
+            .withColumn("places", F.array_sort(F.array_distinct(named))).drop("_tokens")
+            .withColumn("locations_mentioned", F.array_join("places", ", ")))

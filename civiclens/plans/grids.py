@@ -18,6 +18,7 @@ from civiclens.operators.relational import mode_by_group, top_k
 from civiclens.plans import incidents as I
 from civiclens.plans import posts as P
 from civiclens.session import materialize, use_utc
+from civiclens.sources.sinks import publish
 from civiclens.sources.tables import Tables
 
 CENTERS = {name: spec.center for name, spec in CITIES.items()}
@@ -93,32 +94,32 @@ def density_comparison_from(incident_grid: DataFrame, discussion_grid: DataFrame
 class HexRun:
     """Writes the hex-indexed incidents and the table of all occupied cells once."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        use_utc(spark)
-        self.tables = Tables(spark, base_dir)
+    def __init__(self, tables: Tables):
+        use_utc(tables.spark)
+        self.tables = tables
         self._cells: DataFrame | None = None
 
     def cells(self) -> DataFrame:
         if self._cells is None:
-            indexed = materialize(hex_indexed(I.unified_from(self.tables)), "hex_incidents")
+            indexed = publish(self.tables, "hex_incidents", hex_indexed(I.unified_from(self.tables)))
             self._cells = materialize(hex_cells_from(indexed), "hex_cells")
         return self._cells
 
     def hotspots(self) -> DataFrame:
-        return materialize(hex_hotspots_from(self.cells()), "hex_hotspots")
+        return publish(self.tables, "hex_hotspots", hex_hotspots_from(self.cells()))
 
 
 def hex_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 500 busiest hex cells per city with rank and density tier."""
-    return HexRun(spark, base_dir).hotspots()
+    return HexRun(Tables(spark, base_dir)).hotspots()
 
 
 def hex_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hex_stats_from(HexRun(spark, base_dir).cells())
+    return hex_stats_from(HexRun(Tables(spark, base_dir)).cells())
 
 
 def hex_cell_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hex_cell_boundaries_from(HexRun(spark, base_dir).hotspots())
+    return hex_cell_boundaries_from(HexRun(Tables(spark, base_dir)).hotspots())
 
 
 def hex_incident_discussion(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def hex_incident_discussion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incident_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smoothed incident heat map on 0.005-degree cells, scaled to 1 per city."""
-    return smoothed_density(I.unified_incidents(spark, base_dir))
+    return smoothed_density(I.unified_from(Tables(spark, base_dir)))
 
 
 def discussion_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:

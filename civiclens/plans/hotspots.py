@@ -19,7 +19,8 @@ from civiclens.config import CITIES
 from civiclens.operators.kmeans import axis_stats, capped_sample, fit_kmeans, nearest_center, standardize
 from civiclens.operators.relational import mode_by_group, top_k
 from civiclens.plans import incidents as I
-from civiclens.session import materialize, use_utc
+from civiclens.session import is_materialized, materialize, use_utc
+from civiclens.sources.sinks import publish
 from civiclens.sources.tables import Tables
 
 FIT_CAP = 200_000
@@ -69,11 +70,9 @@ def fit_city(sample: DataFrame, stats_row, city: str, k: int, seed: int = SEED,
 class HotspotRun:
     """One clustering run: the sample, the per-city models and the labelled table."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, seed: int = SEED,
-                 starts: int = STARTS, cap: int = FIT_CAP):
-        use_utc(spark)
-        self.spark = spark
-        self.tables = Tables(spark, base_dir)
+    def __init__(self, tables: Tables, seed: int = SEED, starts: int = STARTS, cap: int = FIT_CAP):
+        use_utc(tables.spark)
+        self.spark, self.tables = tables.spark, tables
         self.seed, self.starts, self.cap = seed, starts, cap
         self._unified: DataFrame | None = None
         self._sample: DataFrame | None = None
@@ -82,7 +81,8 @@ class HotspotRun:
 
     def unified(self) -> DataFrame:
         if self._unified is None:
-            self._unified = materialize(I.unified_from(self.tables), "hotspot_incidents")
+            unified = I.unified_from(self.tables)
+            self._unified = unified if is_materialized(unified) else materialize(unified, "hotspot_incidents")
         return self._unified
 
     def sample(self) -> DataFrame:
@@ -125,8 +125,8 @@ class HotspotRun:
                 expr = (F.when(F.col("city") == city, lab) if expr is None
                         else expr.when(F.col("city") == city, lab))
             label = label if expr is None else expr.otherwise(F.lit(-1))
-            self._clustered = materialize(
-                u.select("city", "case_id", label.cast("int").alias("cluster")), "clustered")
+            self._clustered = publish(self.tables, "cluster_hotspots", u.select(
+                "city", "case_id", label.cast("int").alias("cluster")))
         return self._clustered
 
     def labelled(self) -> DataFrame:
@@ -166,7 +166,7 @@ def top_categories_per_cluster_from(labelled: DataFrame, k: int = 3) -> DataFram
 
 def incident_fit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to 200,000 clean incidents per city, reproducible with seed 42."""
-    return HotspotRun(spark, base_dir).sample()
+    return HotspotRun(Tables(spark, base_dir)).sample()
 
 
 def standardized_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,18 +176,18 @@ def standardized_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean incident with its k-means hotspot (-1 without coordinates)."""
-    return HotspotRun(spark, base_dir).clustered()
+    return HotspotRun(Tables(spark, base_dir)).clustered()
 
 
 def hotspot_centers(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = HotspotRun(spark, base_dir)
+    run = HotspotRun(Tables(spark, base_dir))
     return hotspot_centers_from(run.centers(), run.clustered())
 
 
 def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = HotspotRun(spark, base_dir)
+    run = HotspotRun(Tables(spark, base_dir))
     return cluster_profile_from(hotspot_centers_from(run.centers(), run.clustered()), run.labelled())
 
 
 def top_categories_per_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_categories_per_cluster_from(HotspotRun(spark, base_dir).labelled())
+    return top_categories_per_cluster_from(HotspotRun(Tables(spark, base_dir)).labelled())

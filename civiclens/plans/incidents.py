@@ -20,6 +20,7 @@ from civiclens.config import CHICAGO, CITIES, SEATTLE, SHOOTING_TYPES, CitySpec
 from civiclens.functions import columns as C
 from civiclens.operators.relational import bounded_broadcast, hours_grid, keep_extreme, top_k
 from civiclens.session import use_utc
+from civiclens.sources.sinks import publish
 from civiclens.sources.tables import Tables
 
 REJECT_STAGES = ("bad_date", "missing_id", "duplicate", "bad_coordinates")
@@ -130,7 +131,8 @@ def coordinates_ok_of(lat: F.Column, lon: F.Column, spec: CitySpec) -> F.Column:
 
 def clean_city(tables: Tables, spec: CitySpec) -> DataFrame:
     use_utc(tables.spark)
-    return clean_feed(tables.get(spec.table), tables.offense_taxonomy, spec)
+    return tables.derived(f"clean_{spec.name}_incidents", lambda: clean_feed(
+        tables.get(spec.table), tables.offense_taxonomy, spec))
 
 
 def unify(chicago: DataFrame, seattle: DataFrame) -> DataFrame:
@@ -150,7 +152,8 @@ def unify(chicago: DataFrame, seattle: DataFrame) -> DataFrame:
 
 
 def unified_from(tables: Tables) -> DataFrame:
-    return unify(clean_city(tables, CHICAGO), clean_city(tables, SEATTLE))
+    return tables.derived("unified_incidents", lambda: unify(
+        clean_city(tables, CHICAGO), clean_city(tables, SEATTLE)))
 
 
 def classified_from(tables: Tables) -> DataFrame:
@@ -177,6 +180,14 @@ def rejected_from(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason") != "clean").select("city", "row_id", "case_id", "reason")
 
 
+def quarantined_from(tables: Tables, rejected: DataFrame) -> DataFrame:
+    """The raw rows behind ``rejected``, both feeds' columns side by side, with city and reason."""
+    feeds = [tables.get(spec.table).join(
+        rejected.where(F.col("city") == spec.name).select("city", "row_id", "reason"), "row_id")
+        for spec in (CHICAGO, SEATTLE)]
+    return feeds[0].unionByName(feeds[1], allowMissingColumns=True)
+
+
 def unmapped_labels_from(clean: DataFrame, taxonomy: DataFrame) -> DataFrame:
     labels = bounded_broadcast(taxonomy.select(F.col("label").alias("crime_type_raw")).distinct()
                                .withColumn("in_taxonomy", F.lit(True)))
@@ -275,20 +286,38 @@ def incident_monthly_from(unified: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("real_crime_count")))
 
 
+# --------------------------------------------------------------------------- tables written
+
+def publish_clean(tables: Tables, spec: CitySpec) -> DataFrame:
+    return publish(tables, f"clean_{spec.name}_incidents", clean_city(tables, spec))
+
+
+def publish_unified(tables: Tables) -> DataFrame:
+    return publish(tables, "unified_incidents", unified_from(tables), ("city", "year"))
+
+
+def publish_rejected(tables: Tables) -> DataFrame:
+    """Writes the dropped rows by id and, as ``quarantined_incidents``, with all their raw fields."""
+    rejected = publish(tables, "rejected_incidents", rejected_from(classified_from(tables)))
+    publish(tables, "quarantined_incidents", quarantined_from(tables, rejected))
+    return rejected
+
+
 # --------------------------------------------------------------------------- jobs
 
 def clean_chicago_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean city one's export: one row per case, 22 columns."""
-    return clean_city(Tables(spark, base_dir), CHICAGO)
+    """Clean city one's export and write the table: one row per case, 22 columns."""
+    return publish_clean(Tables(spark, base_dir), CHICAGO)
 
 
 def clean_seattle_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean city two's export: one row per report, 19 columns."""
-    return clean_city(Tables(spark, base_dir), SEATTLE)
+    """Clean city two's export and write the table: one row per report, 19 columns."""
+    return publish_clean(Tables(spark, base_dir), SEATTLE)
 
 
 def unified_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return unified_from(Tables(spark, base_dir))
+    """Both cities' incidents in one layout, written by city and year."""
+    return publish_unified(Tables(spark, base_dir))
 
 
 def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,7 +325,8 @@ def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rejected_from(classified_from(Tables(spark, base_dir)))
+    """Every raw row that the cleaning drops, with the first reason; written to quarantine."""
+    return publish_rejected(Tables(spark, base_dir))
 
 
 def unmapped_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,32 +345,28 @@ def case_amendments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return category_breakdown_from(unified_incidents(spark, base_dir))
+    return category_breakdown_from(unified_from(Tables(spark, base_dir)))
 
 
 def yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return yearly_trend_from(unified_incidents(spark, base_dir))
+    return yearly_trend_from(unified_from(Tables(spark, base_dir)))
 
 
 def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hourly_profile_from(unified_incidents(spark, base_dir))
+    return hourly_profile_from(unified_from(Tables(spark, base_dir)))
 
 
 def seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return seasonal_profile_from(unified_incidents(spark, base_dir))
+    return seasonal_profile_from(unified_from(Tables(spark, base_dir)))
 
 
 def arrest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return arrest_rate_from(clean_chicago_incidents(spark, base_dir))
+    return arrest_rate_from(clean_city(Tables(spark, base_dir), CHICAGO))
 
 
 def top_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_blocks_from(unified_incidents(spark, base_dir))
+    return top_blocks_from(unified_from(Tables(spark, base_dir)))
 
 
 def incident_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return incident_monthly_from(unified_incidents(spark, base_dir))
-
-
-def city_spec(name: str) -> CitySpec:
-    return CITIES[name]
+    return incident_monthly_from(unified_from(Tables(spark, base_dir)))

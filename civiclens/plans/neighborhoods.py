@@ -17,7 +17,8 @@ from civiclens.operators.geometry import locate_points, match_points, shape_laye
 from civiclens.operators.relational import top_k
 from civiclens.plans import incidents as I
 from civiclens.plans import posts as P
-from civiclens.session import materialize, use_utc
+from civiclens.session import use_utc
+from civiclens.sources.sinks import publish
 from civiclens.sources.tables import Tables
 
 LAYER_COLUMNS = ("shape_id", "city", "name", "large_name", "n_parts", "n_holes", "n_vertices",
@@ -86,17 +87,24 @@ def neighborhood_perception_from(located: DataFrame, mentions: DataFrame,
 class LocatedRun:
     """Writes the located incident table once and serves the reports over it."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        use_utc(spark)
-        self.tables = Tables(spark, base_dir)
+    def __init__(self, tables: Tables):
+        use_utc(tables.spark)
+        self.tables = tables
         self._located: DataFrame | None = None
 
     def located(self) -> DataFrame:
         if self._located is None:
-            self._located = materialize(located_from(self.tables), "located_incidents")
+            self._located = publish(self.tables, "located_incidents", located_from(self.tables))
         return self._located
 
 
+def publish_located(tables: Tables) -> DataFrame:
+    """Writes ``located_incidents`` with all clean columns and ``locate_incidents`` without most."""
+    located = LocatedRun(tables).located()
+    return publish(tables, "locate_incidents", located.select(
+        "city", "case_id", "latitude", "longitude", "shape_id", "neighborhood", "large_neighborhood"))
+
+
 def neighborhood_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per input shape with ring structure, extent and a validity flag."""
     return layer_from(Tables(spark, base_dir)).select(*LAYER_COLUMNS)
@@ -104,9 +112,7 @@ def neighborhood_layer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def locate_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes every clean incident with its neighborhood; returns the key columns."""
-    located = LocatedRun(spark, base_dir).located()
-    return located.select("city", "case_id", "latitude", "longitude", "shape_id",
-                          "neighborhood", "large_neighborhood")
+    return publish_located(Tables(spark, base_dir))
 
 
 def incident_polygon_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,19 +128,19 @@ def incident_polygon_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def spatial_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spatial_coverage_from(LocatedRun(spark, base_dir).located())
+    return spatial_coverage_from(LocatedRun(Tables(spark, base_dir)).located())
 
 
 def top_neighborhoods(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_neighborhoods_from(LocatedRun(spark, base_dir).located())
+    return top_neighborhoods_from(LocatedRun(Tables(spark, base_dir)).located())
 
 
 def neighborhood_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return neighborhood_category_counts_from(LocatedRun(spark, base_dir).located())
+    return neighborhood_category_counts_from(LocatedRun(Tables(spark, base_dir)).located())
 
 
 def neighborhood_perception(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = LocatedRun(spark, base_dir)
+    run = LocatedRun(Tables(spark, base_dir))
     t = run.tables
     mentions = P.geocode_from(P.enriched_from(t), t.place_gazetteer)
     return neighborhood_perception_from(run.located(), mentions, layer_from(t))

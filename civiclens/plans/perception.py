@@ -17,7 +17,8 @@ from civiclens.functions.columns import perception_ratio, round_half_even, share
 from civiclens.operators.relational import hours_grid, top_k
 from civiclens.plans import incidents as I
 from civiclens.plans import posts as P
-from civiclens.session import materialize, use_utc
+from civiclens.session import use_utc
+from civiclens.sources.sinks import publish, write_csv
 from civiclens.sources.tables import Tables
 
 MONTH_KEY = ("city", "year", "month", "crime_category")
@@ -155,9 +156,9 @@ class PerceptionRun:
     monthly comparison is written once and shared by every report of the run.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        use_utc(spark)
-        self.tables = Tables(spark, base_dir)
+    def __init__(self, tables: Tables):
+        use_utc(tables.spark)
+        self.tables = tables
         self._monthly: DataFrame | None = None
         self._discussion: DataFrame | None = None
 
@@ -171,42 +172,51 @@ class PerceptionRun:
 
     def monthly(self) -> DataFrame:
         if self._monthly is None:
-            built = perception_monthly_from(self.incidents(), self.discussion())
-            self._monthly = materialize(built, "perception_monthly")
+            self._monthly = self.tables.derived("perception_monthly", self._written)
         return self._monthly
 
+    def _written(self) -> DataFrame:
+        built = perception_monthly_from(self.incidents(), self.discussion())
+        monthly = publish(self.tables, "perception_monthly", built)
+        write_csv(monthly, "perception_monthly")
+        return monthly
+
     def summary(self) -> DataFrame:
-        return perception_summary_from(self.monthly())
+        built = publish(self.tables, "perception_summary", perception_summary_from(self.monthly()))
+        write_csv(built, "perception_summary")
+        return built
 
 
 def perception_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly comparison table, written and read back."""
-    return PerceptionRun(spark, base_dir).monthly()
+    return PerceptionRun(Tables(spark, base_dir)).monthly()
 
 
 def perception_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(PerceptionRun(spark, base_dir).summary(), "perception_summary")
+    """Totals and means of the monthly comparison; written as a table and as CSV."""
+    return PerceptionRun(Tables(spark, base_dir)).summary()
 
 
 def ratio_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ratio_by_category_from(PerceptionRun(spark, base_dir).monthly())
+    return ratio_by_category_from(PerceptionRun(Tables(spark, base_dir)).monthly())
 
 
 def sentiment_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sentiment_by_category_from(PerceptionRun(spark, base_dir).discussion())
+    return sentiment_by_category_from(PerceptionRun(Tables(spark, base_dir)).discussion())
 
 
 def top_overrepresented(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_overrepresented_from(PerceptionRun(spark, base_dir).summary())
+    return top_overrepresented_from(perception_summary_from(
+        PerceptionRun(Tables(spark, base_dir)).monthly()))
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trend_series_from(PerceptionRun(spark, base_dir).monthly())
+    return trend_series_from(PerceptionRun(Tables(spark, base_dir)).monthly())
 
 
 def discussion_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether discussion follows recorded crime, by lag of zero to six months."""
-    return discussion_lag_from(PerceptionRun(spark, base_dir).monthly())
+    return discussion_lag_from(PerceptionRun(Tables(spark, base_dir)).monthly())
 
 
 def hourly_comparison(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from civiclens.operators import text as X
 from civiclens.operators.relational import bounded_broadcast, keep_extreme, top_k
 from civiclens.operators.sentiment import add_contextual_sentiment
 from civiclens.session import discard, materialize, use_utc
+from civiclens.sources.sinks import publish, write_json_lines
 from civiclens.sources.tables import Tables
 
 TEXT_FIELDS = ("id", "subreddit", "title", "selftext", "body", "author", "permalink",
@@ -66,7 +67,8 @@ def merge_records(records: DataFrame, communities: DataFrame) -> DataFrame:
 
 
 def merged_from(tables: Tables) -> DataFrame:
-    return merge_records(tables.forum_records, tables.forum_communities)
+    return tables.derived("merge_post_dumps", lambda: merge_records(
+        tables.forum_records, tables.forum_communities))
 
 
 def ingest_audit_from(records: DataFrame, communities: DataFrame) -> DataFrame:
@@ -128,14 +130,14 @@ def enrich(merged: DataFrame, rules: DataFrame, lexicon: DataFrame,
            gazetteer: DataFrame) -> DataFrame:
     """Every enrichment column plus ``full_text``, ``author``, ``hits`` and ``places``."""
     df = base_enrichment(merged, rules)
-    df = X.add_sentiment(df, list(RECORD_KEY), "full_text", lexicon)
-    return X.add_places(df, list(RECORD_KEY), "full_text", gazetteer)
+    df = X.add_sentiment(df, "full_text", lexicon)
+    return X.add_places(df, "full_text", gazetteer)
 
 
 def enriched_from(tables: Tables) -> DataFrame:
     use_utc(tables.spark)
-    return enrich(merged_from(tables), tables.keyword_rules, tables.sentiment_lexicon,
-                  tables.place_gazetteer)
+    return tables.derived("enriched_posts", lambda: enrich(
+        merged_from(tables), tables.keyword_rules, tables.sentiment_lexicon, tables.place_gazetteer))
 
 
 def geocode_from(enriched: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -358,10 +360,43 @@ def harvest_comments(records: DataFrame, posts: DataFrame, depths: DataFrame) ->
                     F.timestamp_seconds(epoch).alias("created_at"), _author().alias("author")))
 
 
+# --------------------------------------------------------------------------- tables written
+
+def publish_merged(tables: Tables) -> DataFrame:
+    """Writes the merged records as a table and as JSON Lines in a folder per city."""
+    merged = publish(tables, "merge_post_dumps", merged_from(tables))
+    write_json_lines(merged, "merge_post_dumps", ("city",))
+    return merged
+
+
+def publish_enriched(tables: Tables) -> DataFrame:
+    """Writes the enriched records without their full text."""
+    return publish(tables, "enrich_posts", enriched_from(tables).select(*ENRICHED_COLUMNS))
+
+
+def harvested_from(tables: Tables) -> DataFrame:
+    return tables.derived("harvest_keyword_posts", lambda: harvest_posts(
+        tables.forum_records, tables.forum_communities, tables.search_terms))
+
+
+def publish_harvested_posts(tables: Tables) -> DataFrame:
+    posts = publish(tables, "harvest_keyword_posts", harvested_from(tables))
+    write_json_lines(posts, "harvest_keyword_posts")
+    return posts
+
+
+def publish_harvested_comments(tables: Tables) -> DataFrame:
+    comments = publish(tables, "harvest_thread_comments", harvest_comments(
+        tables.forum_records, harvested_from(tables), thread_depth(tables.forum_records)))
+    write_json_lines(comments, "harvest_thread_comments")
+    return comments
+
+
 # --------------------------------------------------------------------------- jobs
 
 def merge_post_dumps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return merged_from(Tables(spark, base_dir))
+    """Merge each city's dump records, first copies only, and write them."""
+    return publish_merged(Tables(spark, base_dir))
 
 
 def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -370,22 +405,23 @@ def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def record_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return record_type_counts_from(merge_post_dumps(spark, base_dir))
+    return record_type_counts_from(merged_from(Tables(spark, base_dir)))
 
 
 def top_authors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_authors_from(merge_post_dumps(spark, base_dir))
+    return top_authors_from(merged_from(Tables(spark, base_dir)))
 
 
 def enrich_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enriched_from(Tables(spark, base_dir)).select(*ENRICHED_COLUMNS)
+    """Tag merged records with time, category, places, sentiment and weight, and write them."""
+    return publish_enriched(Tables(spark, base_dir))
 
 
 def score_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     use_utc(spark)
     base = base_enrichment(merged_from(t), t.keyword_rules)
-    scored = X.add_sentiment(base, list(RECORD_KEY), "full_text", t.sentiment_lexicon)
+    scored = X.add_sentiment(base, "full_text", t.sentiment_lexicon)
     return scored.select(*RECORD_KEY, "hits", "sentiment_compound", "sentiment_label")
 
 
@@ -393,7 +429,7 @@ def extract_post_places(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     use_utc(spark)
     base = base_enrichment(merged_from(t), t.keyword_rules)
-    placed = X.add_places(base, list(RECORD_KEY), "full_text", t.place_gazetteer)
+    placed = X.add_places(base, "full_text", t.place_gazetteer)
     return placed.select(*RECORD_KEY, "places", "locations_mentioned")
 
 
@@ -444,26 +480,27 @@ def comment_thread_depth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def harvest_keyword_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return harvest_posts(t.forum_records, t.forum_communities, t.search_terms)
+    """Posts found by the search terms, also written as JSON Lines."""
+    return publish_harvested_posts(Tables(spark, base_dir))
 
 
 def harvest_thread_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    posts = harvest_posts(t.forum_records, t.forum_communities, t.search_terms)
-    return harvest_comments(t.forum_records, posts, thread_depth(t.forum_records))
+    """The upper two levels of comments below harvested posts, also written as JSON Lines."""
+    return publish_harvested_comments(Tables(spark, base_dir))
 
 
-def contextual_sentiment_from(merged: DataFrame, lexicon: DataFrame) -> DataFrame:
-    text = merged.select(*RECORD_KEY, "city", C.compose_text("title", "body", "selftext").alias("full_text"))
-    scored = add_contextual_sentiment(text, list(RECORD_KEY), "full_text", lexicon)
-    return scored.select(*RECORD_KEY, "city", "hits", "sentiment_compound", "sentiment_label")
+def contextual_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment in context of every merged forum record."""
+    t = Tables(spark, base_dir)
+    texts = merged_from(t).select(*RECORD_KEY, "city",
+                                  C.compose_text("title", "body", "selftext").alias("full_text"))
+    return add_contextual_sentiment(texts, "full_text", t.sentiment_lexicon, t.sentiment_modifiers).drop("full_text")
 
 
-def contextual_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule-based contextual sentiment of every merged forum record."""
-    tables = Tables(spark, base_dir)
-    return contextual_sentiment_from(merged_from(tables), tables.sentiment_lexicon)
+def contextual_reply_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment in context of every short reply."""
+    t = Tables(spark, base_dir)
+    return add_contextual_sentiment(t.forum_replies, "text", t.sentiment_lexicon, t.sentiment_modifiers).drop("text")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for the merged

@@ -1,15 +1,12 @@
 """Topic-model jobs over forum titles.
 
 * corpus: cleaned, tokenized titles of enriched records with at least five words.
-* scopes: every document counts in its city's ``all`` scope and in the scope of its
-  crime category, so one exploded row per document and scope feeds every scope at once.
-* vocabulary: per scope, document frequency and total count of each term from one
-  partially aggregated group-by; the 500 most frequent qualifying terms are kept with a
-  top-k that shuffles at most 500 rows per scope and map task.
-* topics: one MLlib online LDA per fitted scope over term counts of that scope's
-  vocabulary. Each fit is distributed; fits of different scopes run concurrently from
-  a thread pool, and the vocabulary (500 terms per scope) is the only data brought to
-  the driver, to label the topics.
+* scopes: every document counts in its city's ``all`` scope and in the scope of its crime category. They
+  are written in a folder each, so that a fit reads the documents of its own scope only.
+* vocabulary: document frequency and total count of each term per scope, from one partially aggregated
+  group-by; the 500 most frequent qualifying terms are kept.
+* topics: one online LDA per fitted scope over cached term counts. Each fit is distributed, and fits of
+  different scopes run at the same time. Only vocabularies (500 terms per scope) reach the driver.
 * report: the topic table laid out as numbered text lines.
 """
 
@@ -21,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civiclens.config import MAX_INLINE_LOOKUP
 from civiclens.functions.columns import clean_topic_text
+from civiclens.operators.lookup import lookup
 from civiclens.operators.relational import top_k
 from civiclens.plans import posts as P
 from civiclens.session import materialize, use_utc
+from civiclens.sources.sinks import publish, write_csv, write_text_report
 from civiclens.sources.tables import Tables
 
 MIN_WORDS = 5
@@ -34,6 +32,7 @@ MIN_DOC_FREQ = 2
 MAX_DOC_SHARE = 0.95
 VOCAB_SIZE = 500
 SEED = 42
+DOCS_PER_TASK = 50_000
 PASSES = 20
 TOPICS = {"all": 5, "category": 3}
 TOP_WORDS = {"all": 10, "category": 8}
@@ -48,33 +47,15 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
-def drop_stop_terms(df: DataFrame, words: str, stop_terms: DataFrame, out: str) -> DataFrame:
-    """Adds ``out``: ``words`` without stop terms, order and repeats kept.
-
-    A stop list within the inline limit becomes an array literal tested per word; a
-    longer one is applied by exploding the words and anti-joining, then regrouping by
-    document (each group is one document's words).
-    """
-    terms = stop_terms.select("term").distinct()
-    if terms.limit(MAX_INLINE_LOOKUP + 1).count() <= MAX_INLINE_LOOKUP:
-        stop = F.array(*[F.lit(r.term) for r in terms.collect()])
-        return df.withColumn(out, F.filter(F.col(words), lambda w: ~F.array_contains(stop, w)))
-    exploded = df.select(*DOC_KEY, F.posexplode(words).alias("_pos", "_w"))
-    kept = exploded.join(terms.withColumnRenamed("term", "_w"), "_w", "left_anti")
-    regrouped = kept.groupBy(*DOC_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_w"))).alias("_kept"))
-    return (df.join(regrouped, list(DOC_KEY), "left")
-            .withColumn(out, F.coalesce(F.col("_kept._w"), F.array().cast("array<string>")))
-            .drop("_kept"))
-
-
 def corpus_from(enriched: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """Titles of five or more words, with the words that aren't stop terms in order, repeats kept."""
+    stops = lookup(stop_terms.select(F.col("term").alias("key"), F.lit(True).alias("value")).distinct())
     docs = enriched.select(*DOC_KEY, "city", "crime_category",
                            clean_topic_text("title").alias("clean_text"))
     docs = docs.withColumn("_words", F.filter(F.split("clean_text", " "), lambda w: w != ""))
-    docs = docs.where(F.size("_words") >= MIN_WORDS)
-    out = drop_stop_terms(docs, "_words", stop_terms, "tokens")
-    return out.select(*DOC_KEY, "city", "crime_category", "clean_text", "tokens")
+    return docs.where(F.size("_words") >= MIN_WORDS).select(
+        *DOC_KEY, "city", "crime_category", "clean_text",
+        F.filter("_words", lambda w: stops(w).isNull()).alias("tokens"))
 
 
 def scoped(corpus: DataFrame) -> DataFrame:
@@ -89,10 +70,11 @@ def scope_counts(scoped_docs: DataFrame) -> DataFrame:
 
 
 def vocabulary_from(scoped_docs: DataFrame, counts: DataFrame) -> DataFrame:
-    per_doc = (scoped_docs.select("city", "scope", *DOC_KEY, F.explode("tokens").alias("term"))
-               .groupBy("city", "scope", *DOC_KEY, "term").agg(F.count(F.lit(1)).alias("_n")))
-    terms = per_doc.groupBy("city", "scope", "term").agg(
-        F.count(F.lit(1)).alias("doc_freq"), F.sum("_n").alias("total"))
+    words = scoped_docs.select("city", "scope", "tokens", F.posexplode("tokens").alias("_at", "term"))
+    # a term's first place in a title stands for the document
+    first = F.array_position("tokens", F.col("term")) == F.col("_at") + 1
+    terms = words.groupBy("city", "scope", "term").agg(
+        F.count_if(first).alias("doc_freq"), F.count(F.lit(1)).alias("total"))
     # one row per city and scope
     sized = F.broadcast(counts.where(F.col("n_posts") >= MIN_SCOPE_DOCS))
     ok = (terms.join(sized, ["city", "scope"])
@@ -123,13 +105,16 @@ def fit_scope(scoped_docs: DataFrame, city: str, scope: str, vocab: list[str], n
 
     k = TOPICS[_kind(scope)]
     docs = scoped_docs.where((F.col("city") == city) & (F.col("scope") == scope)).select("tokens")
-    vectors = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens",
-                                                   outputCol="features").transform(docs)
-    # every iteration is one full pass over the scope's documents
+    counted = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features").transform(docs)
+    # every pass reads them all again; few large partitions keep the passes over small scopes short
+    vectors = counted.select("features").coalesce(-(-n_posts // DOCS_PER_TASK)).cache()
     lda = LDA(k=k, seed=seed, maxIter=passes, optimizer="online", subsamplingRate=1.0,
               docConcentration=[1.0 / k], topicConcentration=1.0 / k,
               learningOffset=1.0, learningDecay=0.7, optimizeDocConcentration=False)
-    model = lda.fit(vectors)
+    try:
+        model = lda.fit(vectors)
+    finally:
+        vectors.unpersist()
     n_words = TOP_WORDS[_kind(scope)]
     rows = []
     for t in model.describeTopics(n_words).orderBy("topic").collect():
@@ -141,10 +126,9 @@ def fit_scope(scoped_docs: DataFrame, city: str, scope: str, vocab: list[str], n
 class TopicRun:
     """Corpus, scopes and vocabulary of one folder, each computed once."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        use_utc(spark)
-        self.spark = spark
-        self.tables = Tables(spark, base_dir)
+    def __init__(self, tables: Tables):
+        use_utc(tables.spark)
+        self.spark, self.tables = tables.spark, tables
         self._corpus: DataFrame | None = None
         self._scoped: DataFrame | None = None
         self._vocab: DataFrame | None = None
@@ -157,7 +141,9 @@ class TopicRun:
 
     def scoped(self) -> DataFrame:
         if self._scoped is None:
-            self._scoped = materialize(scoped(self.corpus()), "topic-scopes")
+            # a large scope is split over several tasks
+            dealt = scoped(self.corpus()).hint("rebalance", "city", "scope")
+            self._scoped = materialize(dealt, "topic-scopes", ("city", "scope"))
         return self._scoped
 
     def vocabulary(self) -> DataFrame:
@@ -208,28 +194,37 @@ def report_lines_from(topics: DataFrame) -> DataFrame:
     return lines.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
 
 
+def publish_topics(tables: Tables) -> DataFrame:
+    """Writes the topics as a table and as CSV in a folder per city."""
+    topics = publish(tables, "topics_by_scope", TopicRun(tables).topics())
+    write_csv(topics, "topics_by_scope", ("city",))
+    return topics
+
+
 # --------------------------------------------------------------------------- jobs
 
 def topic_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, tokenized forum titles of five or more words."""
-    return TopicRun(spark, base_dir).corpus()
+    return TopicRun(Tables(spark, base_dir)).corpus()
 
 
 def topic_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 500 most frequent qualifying terms of every scope with 20 or more documents."""
-    return TopicRun(spark, base_dir).vocabulary()
+    return TopicRun(Tables(spark, base_dir)).vocabulary()
 
 
 def topic_scope_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents and vocabulary size per scope, and whether a model is fitted."""
-    return TopicRun(spark, base_dir).scope_sizes()
+    return TopicRun(Tables(spark, base_dir)).scope_sizes()
 
 
 def topics_by_scope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heaviest words of every topic of every fitted scope."""
-    return TopicRun(spark, base_dir).topics()
+    return publish_topics(Tables(spark, base_dir))
 
 
 def topic_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The topic table as numbered report lines."""
-    return report_lines_from(TopicRun(spark, base_dir).topics())
+    """The topics as numbered report lines, also written as one text file."""
+    lines = materialize(report_lines_from(TopicRun(Tables(spark, base_dir)).topics()), "topic-report")
+    write_text_report(lines, "topic_report")
+    return lines

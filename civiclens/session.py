@@ -23,15 +23,19 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "civiclens", checkpoint_dir: str | None = None) -> SparkSession:
+                  app_name: str = "civiclens", checkpoint_dir: str | None = None,
+                  warehouse_dir: str | None = None) -> SparkSession:
     """A session configured for these jobs: UTC, AQE with skew handling, no UI.
 
     ``checkpoint_dir`` names the shared folder for materialized intermediates; on a
-    cluster it is normally given by the cluster's own ``spark.checkpoint.dir``.
+    cluster it is normally given by the cluster's own ``spark.checkpoint.dir``. ``warehouse_dir``
+    is where named output tables go, by default ``spark-warehouse`` in the working folder.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = (
         builder.master(master)
         .appName(app_name)
@@ -89,6 +93,11 @@ def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -
     return back
 
 
+def is_materialized(df: DataFrame) -> bool:
+    """Whether ``df`` reads a table that ``materialize`` wrote in this process."""
+    return df in _WRITTEN
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that ``materialize`` wrote in this process; others are left alone."""
     for df in tables:

@@ -7,6 +7,7 @@ jobs. Declaring the schema keeps reads stable and lets the scan prune columns.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -83,18 +84,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, path).chicago_incidents``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, path).chicago_incidents``.
+
+    Results that several jobs build on can be kept here, so that a run computes each once.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
+        self._kept: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
+    def keep(self, name: str, result: DataFrame) -> DataFrame:
+        """Serve ``result`` to every later ``derived`` of that name."""
+        self._kept[name] = result
+        return result
+
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The result kept under ``name``, otherwise a new one."""
+        return self._kept[name] if name in self._kept else build()
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "base_dir"):
             raise AttributeError(name)

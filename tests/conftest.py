@@ -16,7 +16,8 @@ from civiclens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="civiclens-tests-")
-    session = build_session("local[*]", 8, "civiclens-tests", checkpoint_dir=ckpt)
+    session = build_session("local[*]", 8, "civiclens-tests", checkpoint_dir=ckpt,
+                            warehouse_dir=tempfile.mkdtemp(prefix="civiclens-tables-"))
     yield session
     session.stop()
 

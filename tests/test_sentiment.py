@@ -1,91 +1,89 @@
-"""Contextual sentiment checked against a direct Python reading of the same rules,
-on both the inline-lexicon and the join paths."""
+"""Sentiment in context: each rule on a sentence of its own, worked by hand.
+
+The sentences are made up for the tests.
+"""
 
 from __future__ import annotations
 
 import math
-import re
 
 import pytest
 
-from civiclens.operators import sentiment as S
+from civiclens.operators.sentiment import add_contextual_sentiment
 
-LEX = {"good": 1.9, "bad": -2.5, "safe": 1.9, "scary": -2.2, "love": 3.2, "crime": -2.5}
+LEXICON = [("good", 1.9), ("bad", -2.5), ("safe", 1.9), ("kind", 2.4), ("stop", -1.2), ("pretty", 2.2)]
+MODIFIERS = [
+    ("very", "degree", 0.293), ("so", "degree", 0.293), ("kind of", "degree", -0.293), ("a bit", "degree", -0.293),
+    ("pretty", "degree", 0.293), ("not", "factor", -0.74), ("never", "factor", -0.74), ("without", "factor", -0.74),
+    ("least", "factor", -0.74), ("at least", "factor", 1.0), ("never so", "factor", 1.25),
+    ("without doubt", "factor", 1.0), ("without a doubt", "factor", 1.0), ("isn't", "factor", -0.74),
+    ("bus stop", "idiom", 0.0), ("to die for", "idiom", 3.0), ("yeah right", "idiom", -2.0)]
 
-# Made-up forum texts for the test.
-TEXTS = [
-    "The park is good",
-    "The park is VERY GOOD but the street is scary!!!",
-    "not safe at all, never good",
-    "I really love this, it is extremely good",
-    "kinda bad?? or just scary???",
-    "CRIME everywhere and nothing is safe",
-    "",
-    None,
-    "No words from the lexicon here",
-    "the food was good but the service was bad!!!!!!",
+# text, sum of valences, sentiment words and idioms
+SENTENCES = [
+    ("good", 1.9, 1),
+    ("the park", 0.0, 0),
+    # degree words, weaker with distance; only three words back
+    ("very good", 1.9 + 0.293, 1),
+    ("very bad", -2.5 - 0.293, 1),
+    ("very much good", 1.9 + 0.293 * 0.95, 1),
+    ("so very much good", 1.9 + 0.293 * 0.95 + 0.293 * 0.9, 1),
+    ("very one two three good", 1.9, 1),
+    ("a bit good", 1.9 - 0.293, 1),
+    # the longest phrase counts, so "kind" is no sentiment here
+    ("kind of good", 1.9 - 0.293, 1),
+    ("kind and good", 2.4 + 1.9, 2),
+    # negation, also of what is strengthened, and twice
+    ("not good", 1.9 * -0.74, 1),
+    ("not very good", (1.9 + 0.293) * -0.74, 1),
+    ("very not good", 1.9 * -0.74 - 0.293 * 0.95, 1),
+    ("not never bad", -2.5 * 0.74 * 0.74, 1),
+    ("it isn’t good", 1.9 * -0.74, 1),
+    # exceptions to negation
+    ("never so good", 1.9 * 1.25, 1),
+    ("without doubt good", 1.9, 1),
+    ("without a doubt good", 1.9, 1),
+    ("at least safe", 1.9, 1),
+    ("least safe", 1.9 * -0.74, 1),
+    # idioms have their own valence, whatever comes before
+    ("the bus stop", 0.0, 1),
+    ("not to die for", 3.0, 1),
+    ("yeah, right", -2.0, 1),
+    # a word in the lexicon is a sentiment word even if it may also strengthen
+    ("pretty good", 2.2 + 1.9, 2),
+    # capitals stand out only among other words
+    ("GOOD park", 1.9 + 0.733, 1),
+    ("GOOD PARK", 1.9, 1),
+    ("VERY good", 1.9 + 0.293 + 0.733, 1),
+    ("VERY bad", -2.5 - 0.293 - 0.733, 1),
+    ("KIND OF good", 1.9 - 0.293 + 0.733, 1),
+    # contrast
+    ("good but bad", 1.9 * 0.5 - 2.5 * 1.5, 2),
+    ("Good. But safe", 1.9 * 0.5 + 1.9 * 1.5, 2),
+    # marks
+    ("good!!", 1.9 + 2 * 0.292, 1),
+    ("bad!!!!!!", -2.5 - 4 * 0.292, 1),
+    ("bad?", -2.5, 1),
+    ("bad???", -2.5 - 3 * 0.18, 1),
+    ("bad????", -2.5 - 0.96, 1),
+    ('so "good",  \n 🚓', 1.9 + 0.293, 1),
+    ("!!!", 0.0, 0), ("", 0.0, 0), (None, 0.0, 0),
 ]
 
 
-def _expected(text):
-    t = text or ""
-    words = [re.sub(r"^[^\w]+|[^\w]+$", "", w) for w in re.split(r"\s+", t)]
-    words = [w for w in words if len(w) > 1]
-    lw = [w.lower() for w in words]
-    caps = [w == w.upper() and w != w.lower() for w in words]
-    cap_diff = any(caps) and not all(caps)
-    but_at = lw.index("but") if "but" in lw else None
-    boost = {**{w: S.BOOST_UP for w in S.BOOSTERS_UP}, **{w: S.BOOST_DOWN for w in S.BOOSTERS_DOWN}}
-    total, hits = 0.0, 0
-    for i, w in enumerate(lw):
-        if w not in LEX:
-            continue
-        hits += 1
-        v = LEX[w]
-        sign = (v > 0) - (v < 0)
-        if cap_diff and caps[i]:
-            v += sign * S.CAPS_STRESS
-        for j, scale in enumerate(S.DISTANCE_SCALE, start=1):
-            if i - j >= 0 and lw[i - j] in boost:
-                b = boost[lw[i - j]]
-                if cap_diff and caps[i - j]:
-                    b += (1 if b > 0 else -1) * S.CAPS_STRESS
-                v += b * scale * sign
-        for j in range(1, 4):
-            if i - j >= 0 and (lw[i - j] in S.NEGATIONS or lw[i - j].endswith("n't")):
-                v *= S.NEGATION_SCALE
-        if but_at is not None:
-            v *= S.BEFORE_BUT if i < but_at else S.AFTER_BUT if i > but_at else 1.0
-        total += v
-    ep = min(t.count("!"), S.EXCLAMATION_MAX) * S.EXCLAMATION_STEP
-    q = t.count("?")
-    qm = 0.0 if q <= 1 else q * S.QUESTION_STEP if q <= 3 else S.QUESTION_CAP
-    if total > 0:
-        total += ep + qm
-    elif total < 0:
-        total -= ep + qm
-    comp = max(-1.0, min(1.0, total / math.sqrt(total * total + S.NORMALIZE_ALPHA)))
-    return hits, comp
-
-
-@pytest.mark.parametrize("path", ["inline", "join"])
-def test_rules_match_direct_reading(spark, path, monkeypatch):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "k int, txt string")
-    lex = spark.createDataFrame(list(LEX.items()), "token string, valence double")
-    if path == "inline":
-        out = S.add_contextual_sentiment(df, ["k"], "txt", lex)
-    else:
-        out = S.score_by_join(df, ["k"], "txt", lex)
-    got = {r.k: (r.hits, r.sentiment_compound) for r in out.collect()}
-    for i, t in enumerate(TEXTS):
-        hits, comp = _expected(t)
-        assert got[i][0] == hits, (t, got[i])
-        assert abs(got[i][1] - comp) < 6e-5, (t, got[i], comp)
+@pytest.fixture(scope="module")
+def scored(spark):
+    df = spark.createDataFrame([(i, s[0]) for i, s in enumerate(SENTENCES)], "i int, words string")
+    out = add_contextual_sentiment(df, "words", spark.createDataFrame(LEXICON, "token string, valence double"),
+                                   spark.createDataFrame(MODIFIERS, "phrase string, kind string, value double"))
+    assert out.columns == ["i", "words", "hits", "sentiment_compound", "sentiment_label"]
+    return {r.i: r for r in out.collect()}
 
 
-def test_negation_and_but_change_sign_and_weight(spark):
-    df = spark.createDataFrame([(0, "good"), (1, "not good"), (2, "good but bad")], "k int, txt string")
-    lex = spark.createDataFrame(list(LEX.items()), "token string, valence double")
-    got = {r.k: r.sentiment_compound for r in S.add_contextual_sentiment(df, ["k"], "txt", lex).collect()}
-    assert got[0] > 0 > got[1]
-    assert got[2] < 0
+@pytest.mark.parametrize("i", range(len(SENTENCES)), ids=[repr(s[0]) for s in SENTENCES])
+def test_hand_worked_sentence(scored, i):
+    _, total, hits = SENTENCES[i]
+    compound = total / math.sqrt(total * total + 15)
+    assert (scored[i].hits, scored[i].sentiment_compound) == (hits, pytest.approx(compound, abs=5.1e-5))
+    label = "positive" if compound >= 0.05 else "negative" if compound <= -0.05 else "neutral"
+    assert scored[i].sentiment_label == label

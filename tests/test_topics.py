@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import random
-import re
 from collections import Counter
 
+from civiclens.functions.columns import clean_topic_text
 from civiclens.plans.topics import corpus_from, report_lines_from, scope_counts, scoped, vocabulary_from
 
 STOP = ["the", "and", "was", "this"]
 
 
-def _clean(t):
-    t = (t or "").lower()
-    t = re.sub(r"http\S+", "", t)
-    t = re.sub(r"[^a-z\s]", " ", t)
-    t = re.sub(r"\b[a-z]{1,2}\b", "", t)
-    return " ".join(t.split())
+def test_titles_are_cleaned(spark):
+    titles = ["Shots fired http://x.io/abc, near 5th & Pine!!", "Café closed -- again", "  A bus\tis late ", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "i int, title string")
+    got = [r[0] for r in df.orderBy("i").select(clean_topic_text("title")).collect()]
+    assert got == ["shots fired near pine", "caf closed again", "bus late", ""]
 
 
 def test_corpus_and_vocabulary_match_brute_force(spark):
@@ -25,12 +24,9 @@ def test_corpus_and_vocabulary_match_brute_force(spark):
     words = [w.replace("w", "word") for w in words]
     rows = []
     for i in range(300):
-        n = rng.randint(2, 9)
-        title = " ".join(rng.choice(words) for _ in range(n)) + " common"
-        if i % 17 == 0:
-            title += " http://x.io/abc Café! ok"
+        title = [rng.choice(words) for _ in range(rng.randint(2, 9))] + ["common"]
         cat = ["Theft", "Assault", "Other"][i % 3]
-        rows.append(("f1", i, "chicago" if i % 4 else "seattle", cat, title))
+        rows.append(("f1", i, "chicago" if i % 4 else "seattle", cat, " ".join(title)))
     enriched = spark.createDataFrame(rows, "source_file string, file_pos long, city string,"
                                            " crime_category string, title string")
     stop = spark.createDataFrame([(s, False) for s in STOP], "term string, custom boolean")
@@ -38,7 +34,7 @@ def test_corpus_and_vocabulary_match_brute_force(spark):
     got = {r.file_pos: list(r.tokens) for r in corpus.collect()}
     expect = {}
     for _, pos, city, cat, title in rows:
-        ws = _clean(title).split()
+        ws = title.split()
         if len(ws) >= 5:
             expect[pos] = [w for w in ws if w not in STOP]
     assert got == expect
