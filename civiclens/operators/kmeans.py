@@ -8,7 +8,8 @@
 * ``axis_stats`` / ``standardize``: per-group mean and population deviation of each
   axis (one partially aggregated group-by), applied with a broadcast join of one row
   per group.
-* ``fit_kmeans``: MLlib k-means, best of several seeded starts by training cost.
+* ``fit_kmeans``: Lloyd's k-means, the best of several seeded starts; all starts of all groups advance in
+  one aggregation a round.
 * ``nearest_center``: labels rows with the nearest of a handful of centres as one
   column expression, so labelling the full table is a map-only pass.
 """
@@ -16,14 +17,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclens.operators.relational import top_k
 
+POINTS_PER_TASK = 25_000
+START_POINTS = 2_000
 TWO_POW_64 = float(2 ** 64)
 TWO_POW_63 = float(2 ** 63)
 
@@ -78,37 +82,98 @@ def standardize(df: DataFrame, stats: DataFrame, group: str, axes: Sequence[str]
     return j.drop(*[f"{a}_{s}" for a in axes for s in ("mean", "sd")])
 
 
-def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = 42,
-               starts: int = 10, max_iter: int = 300, tol: float = 1e-6) -> tuple[list[list[float]], float]:
-    """Centres and training cost of the best of ``starts`` MLlib k-means fits.
+def _first_centers(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++: each next centre is a point drawn by its squared distance to the nearest so far."""
+    centers = points[[rng.integers(len(points))]]
+    while len(centers) < k:
+        apart = np.square(points[:, None] - centers).sum(axis=2).min(axis=1)
+        if not apart.any():  # fewer distinct points than centres
+            return centers
+        centers = np.vstack([centers, points[rng.choice(len(points), p=apart / apart.sum())]])
+    return centers
 
-    Start ``i`` uses seed ``seed + i``; the fit with the lowest within-cluster sum of
-    squared distances wins. ``points`` should be materialized by the caller, as every
-    iteration rescans it.
+
+def _settle(points: np.ndarray, centers: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Let the centres settle on a few points, so that fewer rounds over all of them remain."""
+    for _ in range(max_iter):
+        nearest = np.square(points[:, None] - centers).sum(axis=2).argmin(axis=1)
+        moved = np.array([points[nearest == i].mean(axis=0) if (nearest == i).any() else c
+                          for i, c in enumerate(centers)])
+        if np.array_equal(moved, centers):
+            break
+        centers = moved
+    return centers
+
+
+def _round(points: DataFrame, group: str, features: Sequence[str],
+           centers: dict[tuple[str, int], np.ndarray]) -> dict[tuple[str, int], np.ndarray]:
+    """Per fit a row for each centre: its points, their squared distances and the sum of each feature.
+
+    Tasks add up their own points for every fit, so one small aggregation advances all fits.
+    """
+    width = 2 + len(features)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {fit: np.zeros((len(c), width)) for fit, c in centers.items()}
+        for batch in batches:
+            names = batch.column(group).to_numpy(zero_copy_only=False)
+            rows = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in features])
+            of_group = {name: rows[names == name] for name in {fit[0] for fit in centers}}
+            for (name, start), at in centers.items():
+                own = of_group[name]
+                apart = np.square(own[:, None] - at).sum(axis=2)
+                nearest = apart.argmin(axis=1)
+                values = [np.ones(len(own)), apart.min(axis=1), *own.T]
+                totals[name, start] += np.column_stack(
+                    [np.bincount(nearest, v, minlength=len(at)) for v in values])
+        for (name, start), total in totals.items():
+            yield pa.RecordBatch.from_pydict({"fit": [f"{start} {name}"] * len(total), "center": range(len(total)),
+                                              **{f"v{i}": v for i, v in enumerate(total.T)}})
+
+    columns = [f"v{i}" for i in range(width)]
+    sums = (points.mapInArrow(add_up, "fit string, center long, " + ", ".join(f"{c} double" for c in columns))
+            .groupBy("fit", "center").agg(*[F.sum(c).alias(c) for c in columns]).collect())
+    found: dict[tuple[str, int], list] = {}
+    for row in sorted(sums, key=lambda r: r["center"]):
+        start, name = row["fit"].split(" ", 1)
+        found.setdefault((name, int(start)), []).append(row[2:])
+    return {fit: np.array(rows) for fit, rows in found.items()}
+
+
+def fit_kmeans(points: DataFrame, group: str, features: Sequence[str], k: Mapping[str, int], seed: int = 42,
+               starts: int = 10, max_iter: int = 300, gain: float = 1e-4) -> dict[str, tuple[np.ndarray, float]]:
+    """For each group in ``k``: the centres of the best of ``starts`` fits and their squared distances' sum.
+
+    All fits of all groups advance together, one aggregation over ``points`` a round, until a round
+    lowers a fit's sum by less than the share ``gain``. Starts settle on up to 2,000 points per
+    group first. Rows with a null feature take no part; groups without points are left out. ``points`` should
+    be materialized by the caller.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        points.select(*features).dropna()).cache()
-
-    def fit(i: int) -> tuple[list[list[float]], float]:
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol,
-                       featuresCol="_features", initMode="k-means||").fit(vec)
-        return [list(map(float, c)) for c in model.clusterCenters()], float(model.summary.trainingCost)
-
-    try:
-        # the starts are independent distributed fits; submitting them together keeps
-        # the executors busy while each fit's many short jobs run
-        with ThreadPoolExecutor(max_workers=max(1, starts)) as pool:
-            fits = list(pool.map(fit, range(starts)))
-    finally:
-        vec.unpersist()
-    best: tuple[list[list[float]], float] | None = None
-    for centers, cost in fits:
-        if best is None or cost < best[1]:
-            best = (centers, cost)
-    return best if best is not None else ([], 0.0)
+    known = points.select(group, *features).where(F.col(group).isin(*k)).dropna()
+    drawn = top_k(known.withColumn("_u", uniform_hash(seed, *features)), [group], [F.asc("_u")], START_POINTS).toPandas()
+    centers = {}
+    for name, rows in drawn.groupby(group):
+        rows = rows.sort_values(["_u", *features])[list(features)].to_numpy()
+        for start in range(starts):
+            first = _first_centers(rows, k[name], np.random.default_rng([seed, start]))
+            centers[name, start] = _settle(rows, first)
+    known = known.repartition(max(1, -(-known.count() // POINTS_PER_TASK))).cache()
+    best: dict[str, tuple[np.ndarray, float]] = {}
+    reached = dict.fromkeys(centers, np.inf)
+    for _ in range(max_iter):
+        if not centers:
+            break
+        moving = {}
+        for (name, start), sums in _round(known, group, features, centers).items():
+            at, (size, apart), total = centers[name, start], sums[:, :2].T, sums[:, 2:]
+            moved = np.where(size[:, None] > 0, total / np.maximum(size, 1)[:, None], at)
+            if name not in best or apart.sum() < best[name][1]:
+                best[name] = at, float(apart.sum())
+            if apart.sum() < reached[name, start] * (1 - gain):
+                moving[name, start], reached[name, start] = moved, apart.sum()
+        centers = moving
+    known.unpersist()
+    return best
 
 
 def nearest_center(coords: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:

@@ -9,8 +9,6 @@ which makes the numbering independent of the fit's internal order.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +17,7 @@ from civiclens.config import CITIES
 from civiclens.operators.kmeans import axis_stats, capped_sample, fit_kmeans, nearest_center, standardize
 from civiclens.operators.relational import mode_by_group, top_k
 from civiclens.plans import incidents as I
-from civiclens.session import is_materialized, materialize, use_utc
+from civiclens.session import discard, is_materialized, materialize, use_utc
 from civiclens.sources.sinks import publish
 from civiclens.sources.tables import Tables
 
@@ -55,18 +53,6 @@ def standardized_from(unified: DataFrame) -> DataFrame:
                     F.col("z_longitude").alias("z_lon"))
 
 
-def fit_city(sample: DataFrame, stats_row, city: str, k: int, seed: int = SEED,
-             starts: int = STARTS, max_iter: int = MAX_ITER) -> list[tuple[float, float, float, float]]:
-    """Centres of one city as (z_lat, z_lon, lat, lon), ordered by latitude, then longitude."""
-    pts = sample.where(F.col("city") == city)
-    scaled = standardize(pts, sample.sparkSession.createDataFrame([stats_row]), "city", AXES)
-    centers, _ = fit_kmeans(scaled, ["z_latitude", "z_longitude"], k, seed, starts, max_iter)
-    lat_m, lat_s = stats_row["latitude_mean"], stats_row["latitude_sd"]
-    lon_m, lon_s = stats_row["longitude_mean"], stats_row["longitude_sd"]
-    out = [(zl, zo, zl * lat_s + lat_m, zo * lon_s + lon_m) for zl, zo in centers]
-    return sorted(out, key=lambda c: (c[2], c[3]))
-
-
 class HotspotRun:
     """One clustering run: the sample, the per-city models and the labelled table."""
 
@@ -92,19 +78,22 @@ class HotspotRun:
         return self._sample
 
     def models(self) -> dict:
-        """city -> (stats row, ordered centres); the stats are the fit sample's."""
+        """city -> (stats row, centres as (z_lat, z_lon, lat, lon) ordered by place); the stats are the
+        fit sample's."""
         if self._models is None:
             sample = self.sample()
             stats = {r["city"]: r for r in axis_stats(sample, "city", AXES).collect()}
-            cities = [c for c in stats if c in CITIES]
-
-            def fit(city: str):
-                return city, fit_city(sample, stats[city], city, CITIES[city].hotspots,
-                                      self.seed, self.starts)
-
-            with ThreadPoolExecutor(max_workers=max(1, len(cities))) as pool:
-                fitted = dict(pool.map(fit, cities))
-            self._models = {c: (stats[c], fitted[c]) for c in cities}
+            scaled = materialize(standardize(sample, axis_stats(sample, "city", AXES), "city", AXES), "fit_points")
+            fits = fit_kmeans(scaled, "city", ["z_latitude", "z_longitude"],
+                              {city: spec.hotspots for city, spec in CITIES.items()},
+                              self.seed, self.starts, MAX_ITER)
+            discard(scaled)
+            self._models = {}
+            for city, (centers, _) in fits.items():
+                lat, lon = ([stats[city][f"{a}_{x}"] for x in ("sd", "mean")] for a in AXES)
+                placed = [(float(x), float(y), float(x * lat[0] + lat[1]), float(y * lon[0] + lon[1]))
+                          for x, y in centers]
+                self._models[city] = stats[city], sorted(placed, key=lambda c: c[2:])
         return self._models
 
     def centers(self) -> DataFrame:

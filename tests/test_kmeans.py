@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from civiclens.operators.kmeans import axis_stats, capped_sample, nearest_center
+from civiclens.operators.kmeans import axis_stats, capped_sample, fit_kmeans, nearest_center
 
 
 def test_capped_sample_sizes_and_uniqueness(spark):
@@ -42,3 +44,24 @@ def test_axis_stats_population_deviation(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "g string, x double")
     got = {r.g: (r.x_mean, r.x_sd) for r in axis_stats(df, "g", ["x"]).collect()}
     assert got == {"a": (2.0, 1.0), "b": (5.0, 1.0)}
+
+
+def test_fits_find_planted_clusters_of_every_group(spark):
+    rng = np.random.default_rng(8)
+    planted = {"a": [(0, 0), (9, 0), (0, 9), (9, 9), (5, 5)], "b": [(-3, 1), (4, 4)]}
+    rows = [(g, float(x), float(y)) for g, centers in planted.items() for c in centers
+            for x, y in rng.normal(c, 0.3, (400, 2))] + [("a", None, 1.0), ("other", 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(5)
+    fits = fit_kmeans(df, "g", ["x", "y"], {"a": 5, "b": 2, "absent": 3})
+    assert set(fits) == {"a", "b"}
+    for g, centers in planted.items():
+        assert np.abs(np.array(sorted(map(tuple, fits[g][0].round()))) - sorted(centers)).max() == 0
+        points = np.array([r[1:] for r in rows if r[0] == g and r[1] is not None])
+        apart = np.square(points[:, None] - fits[g][0]).sum(axis=2).min(axis=1).sum()
+        assert fits[g][1] == pytest.approx(apart)
+
+
+def test_fewer_distinct_points_than_centers(spark):
+    df = spark.createDataFrame([("a", 1.0, 1.0)] * 9 + [("a", 2.0, 2.0)], "g string, x double, y double")
+    centers, apart = fit_kmeans(df, "g", ["x", "y"], {"a": 4})["a"]
+    assert sorted(map(tuple, centers)) == [(1.0, 1.0), (2.0, 2.0)] and apart == 0
