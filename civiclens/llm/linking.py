@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclens.llm.components import connected_components
@@ -13,8 +13,35 @@ from civiclens.llm.words import similarity, slices
 from civiclens.session import discard, materialize
 
 
-# Strays are compared with their whole bucket once that takes at most so many pairs for each.
-PAIRS_PER_STRAY = 20
+NEIGHBOURS = 2  # compared with each stray on either side of it in a bucket
+
+
+def _following(keys: Column, at: Column) -> Column:
+    """The start of each of the four keys after ``at``, as one number to sort a bucket by."""
+    def start(after: int) -> Column:
+        key = F.coalesce(F.get(keys, at + after), F.lit(0))
+        return F.shiftleft(F.shiftrightunsigned(key, 48), 64 - 16 * after)
+
+    return start(1).bitwiseOR(start(2)).bitwiseOR(start(3)).bitwiseOR(start(4))
+
+
+def _strays(members: DataFrame, groups: DataFrame, tasks: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of neighbours in a bucket that are in different components so far.
+
+    Buckets are sorted by range, so a large one is dealt to several tasks. A pair parted by a border
+    between tasks is met in the other buckets that it shares.
+    """
+    placed = (members.join(groups.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
+              .select("key", "order", "id", F.coalesce("component", "id").alias("component")))
+    parted = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+              .where("lo < hi").select("key"))
+    dealt = (placed.join(parted, "key").repartitionByRange(tasks, "key", "order", "id")
+             .withColumn("task", F.spark_partition_id()))
+    bucket = Window.partitionBy("task", "key").orderBy("order", "id")
+    after = F.array(*[F.lead(F.struct("id", "component"), n).over(bucket) for n in range(1, NEIGHBOURS + 1)])
+    return (dealt.withColumn("near", after).select("id", "component", F.explode("near").alias("near"))
+            .where(F.col("near.component") != F.col("component"))
+            .select(F.least("id", "near.id").alias("a"), F.greatest("id", "near.id").alias("b")).distinct())
 
 
 def bucket_components(keyed: DataFrame, texts: DataFrame,
@@ -23,80 +50,37 @@ def bucket_components(keyed: DataFrame, texts: DataFrame,
 
     ``keyed``, a written table, has ``id`` and ``keys``, an array of bucket keys; ``texts`` has
     ``id`` and ``text``, and rows of one id have one text. ``similarity`` takes pairs (``a``, ``b``,
-    ``text_a``, ``text_b``) and returns ``a``, ``b`` and their exact ``similarity``, where
-    1 - similarity must be a metric (as the Jaccard distance is). Returns ``id`` and ``component``
-    (its smallest id) of every item with a link.
-
-    First each bucket's members are compared with its smallest member only, so a bucket of
-    thousands of copies costs thousands of comparisons, not millions. Members that this leaves
-    apart (strays) are compared with other single members, until that joins none or their buckets
-    are small. What is still apart is compared with the rest of its bucket, save its own component
-    and those that the triangle inequality rules out. So no link between different components is
-    missed among items that share a bucket.
+    ``text_a``, ``text_b``) and returns ``a``, ``b`` and their exact ``similarity``. Returns ``id`` and
+    ``component`` (its smallest id) of every item with a link.
+
+    First each bucket's members are compared with its smallest one, which settles groups of copies.
+    Members that this leaves apart are then compared with their neighbours in each of their buckets,
+    sorted by the keys that follow there: the more keys two items share, the nearer they lie. So the
+    comparisons grow with the members of a bucket, not with its pairs, and likewise at every size.
     """
-    rows = keyed.select("id", F.explode("keys").alias("key"))
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (keyed.select("id", "keys", F.posexplode("keys").alias("at", "key"))
+            .select("id", "key", _following(F.col("keys"), F.col("at")).alias("order")))
     leaders = (rows.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
                .where("last > leader").select("key", "leader"))
-    members = materialize(rows.join(leaders, "key").where("id <> leader").distinct(), "buckets")
-    ids = members.select("id").union(members.select("leader")).distinct()
+    members = materialize(rows.join(leaders, "key").distinct(), "buckets")
+    ids = members.select("id").distinct()
     needed = materialize(texts.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]),
                          "bucket-texts")
 
-    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def compare(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
         side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
         # comparing takes long for few bytes, so it is spread by number, not by size
-        return materialize(similarity(both.repartition(tasks)), "similarities")
-
-    star = compare(members.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    close = F.col("similarity") >= threshold
-    links = star.where(close).select("a", "b")
-    tables = [members, needed, star]
-    groups = materialize(connected_components(links), "groups")
-
-    def apart(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        """The pairs that are in different components so far."""
-        of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in"))
-        return (pairs.join(of(a), a, "left").join(of(b), b, "left")
-                .where(F.coalesce(f"{a}_in", a) != F.coalesce(f"{b}_in", b)).select(pairs.columns))
-
-    compared = star.select(F.col("a").alias("id"), F.col("b").alias("leader"), "similarity")
-    far = compared.where(~close)
-    step = 0
-    while not (strays := apart(far, "id", "leader")).isEmpty():
-        lost = (members.join(strays, ["id", "leader"])
-                .select("key", F.col("id").alias("stray"), F.col("similarity").alias("stray_sim")))
-        step += 1
-        pivots = (members.join(lost.select("key").distinct(), "key", "left_semi").groupBy("key")
-                  .agg(F.min_by("id", F.xxhash64("id", F.lit(step))).alias("pivot")))
-        tried = compare(apart(lost.join(pivots, "key").select("stray", "pivot").distinct(),
-                              "stray", "pivot").toDF("a", "b"))
-        tables.append(tried)
-        found = tried.where(close).select("a", "b")
-        sizes = (members.groupBy("key").count().join(lost.groupBy("key").agg(
-            F.count("*").alias("strays")), "key")
-            .agg(F.sum(F.col("count") * F.col("strays")), F.sum("strays")).first())
-        last = found.isEmpty() or sizes[0] <= PAIRS_PER_STRAY * sizes[1]
-        if last:
-            reach = 1 - threshold + 1e-9
-            others = (members.join(lost.select("key").distinct(), "key", "left_semi")
-                      .join(compared, ["id", "leader"]))
-            pairs = (lost.join(others, (lost.key == others.key) & (lost.stray != others.id)
-                               & (F.abs(lost.stray_sim - others.similarity) <= reach))
-                     .select(F.least("stray", "id").alias("a"), F.greatest("stray", "id").alias("b"))
-                     .distinct())
-            rest = compare(apart(pairs, "a", "b"))
-            tables.append(rest)
-            found = found.union(rest.where(close).select("a", "b"))
-        links = links.union(found)
-        tables.append(groups)
-        groups = materialize(connected_components(links), "groups")
-        if last:
-            break
-    discard(*tables)
-    return groups
+        return materialize(similarity(both.repartition(tasks)).where(F.col("similarity") >= threshold)
+                           .select("a", "b"), "bucket-links")
+
+    star = linked(members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
+    groups = connected_components(star)
+    others = linked(_strays(members, groups, tasks))
+    found = materialize(connected_components(star.union(others)), "groups")
+    discard(members, needed, star, others, groups)
+    return found
 
 
 def text_similarity(pairs: DataFrame, cut: Callable, size: int) -> DataFrame:
