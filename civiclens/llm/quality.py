@@ -24,6 +24,7 @@ CLASSES = {"capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789",
            "marks": b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", "blanks": b" \t\r", "breaks": b"\n"}
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 META = ["lang", "source"]
+SLICE_BYTES = 1_000_000  # of texts that a task takes apart at a time
 
 
 def _entries(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6_000, rounds:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 row, feature, view = _entries(part)
                 order = np.argsort(row, kind="stable")
                 coded = (feature * 2 + view)[order].astype("i4")
@@ -135,8 +136,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6_000, rounds:
     if not {0.0, 1.0} <= set(label):
         return None
     coded = rows["features"].combine_chunks()
-    row = np.repeat(np.arange(len(label)), coded.value_lengths().to_numpy(zero_copy_only=False))
-    coded = coded.flatten().to_numpy().astype("i8")
+    row = np.repeat(np.arange(len(label), dtype="i4"), coded.value_lengths().to_numpy(zero_copy_only=False))
+    coded = coded.flatten().to_numpy()
     view, feature = coded % 2, coded // 2
     held = ~np.isnan(label) & (np.arange(len(label)) % 5 == 0)
     given = ~np.isnan(label) & ~held
@@ -183,7 +184,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 p = shared.value.probability(*_entries(part), len(part))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(p), pa.array(p >= 0.5)],
