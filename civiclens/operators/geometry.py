@@ -5,10 +5,11 @@ Shapes arrive as WKT or GeoJSON text. Both are turned into one nested array type
 
 Matching points to shapes never pairs every point with every shape. Each shape's
 bounding box is cut into square grid cells; a cell row carries the (sorted) list of
-shapes touching it. A point looks up its own cell with an equi-join that yields one
-row per point, so the point table is never multiplied or shuffled by the match, and
-the exact ray-crossing test then runs over the few candidate shapes with
-higher-order array functions inside the JVM.
+shapes touching it, with only those edges that reach the cell's band of latitudes:
+no others can meet a level ray from a point in it. A point looks up its own cell with
+an equi-join that yields one row per point, so the point table is never multiplied or
+shuffled by the match, and the exact ray-crossing test then runs over a few edges of
+the few candidate shapes, however long their outlines are.
 
 Coordinates are compared as integers in millionths of a degree: point coordinates
 have six decimal places and vertices four, so every cross product is exact.
@@ -168,7 +169,8 @@ def _cell(v: Column) -> Column:
 def cell_index(layer: DataFrame) -> DataFrame:
     """(city, cx, cy) -> shapes whose bounding box touches the cell, by shape_id.
 
-    Only valid shapes take part. Each candidate carries its rings as integer edges.
+    Only valid shapes take part. Each candidate carries the integer edges of its rings that
+    reach the cell's latitudes; a ring without any stays as an empty one.
     """
     valid = layer.where(F.col("valid"))
     shapes = valid.select(
@@ -176,9 +178,12 @@ def cell_index(layer: DataFrame) -> DataFrame:
         F.transform("parts", lambda poly: F.transform(poly, _edges)).alias("edge_parts"),
         _cell(_scaled(F.col("min_lon"))).alias("cx0"), _cell(_scaled(F.col("max_lon"))).alias("cx1"),
         _cell(_scaled(F.col("min_lat"))).alias("cy0"), _cell(_scaled(F.col("max_lat"))).alias("cy1"))
-    cells = (shapes
-             .withColumn("cx", F.explode(F.sequence("cx0", "cx1")))
-             .withColumn("cy", F.explode(F.sequence("cy0", "cy1"))))
+    in_band = lambda e: F.col("cy").between(_cell(F.least(e["y1"], e["y2"])),
+                                            _cell(F.greatest(e["y1"], e["y2"])))
+    bands = (shapes.withColumn("cy", F.explode(F.sequence("cy0", "cy1")))
+             .withColumn("edge_parts", F.transform("edge_parts", lambda part: F.transform(
+                 part, lambda ring: F.filter(ring, in_band)))))
+    cells = bands.withColumn("cx", F.explode(F.sequence("cx0", "cx1")))
     cand = F.struct("shape_id", "name", "large_name", "edge_parts")
     return (cells.groupBy("city", "cx", "cy")
             .agg(F.array_sort(F.collect_list(cand)).alias("candidates")))

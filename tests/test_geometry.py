@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from civiclens.operators.geometry import locate_points, match_points, parse_geometry, shape_layer
+from civiclens.operators.geometry import cell_index, locate_points, match_points, parse_geometry, shape_layer
 
 # Made-up shapes for the test: a square with a hole, an overlapping triangle in WKT,
 # a GeoJSON multipolygon, and a geometry that does not parse.
@@ -96,3 +96,27 @@ def test_long_outlines_and_odd_numbers_parse(spark):
     got = {r.i: r.m for r in table.select("i", F.size(parts[0][0]).alias("m"), parts.isNull().alias("z"))
            .select("i", F.when(~F.col("z"), F.col("m")).alias("m")).collect()}
     assert got == {i: n for i, _, n in rows}
+
+
+def test_edges_corners_and_long_outlines(spark):
+    """Points on a border match nothing; others only meet the edges of their own latitudes."""
+    import math
+
+    ring = [(round(-87.6 + .05 * math.cos(a * math.tau / 5000), 6), round(41.8 + .05 * math.sin(a * math.tau / 5000), 6))
+            for a in range(5000)]
+    circle = "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in [*ring, ring[0]]) + "))"
+    shapes = [*SHAPES[:1], (9, "seattle", "Circle", None, None, "wkt", circle)]
+    layer = shape_layer(spark.createDataFrame(shapes, SCHEMA))
+    border = [(41.80, -87.65), (41.85, -87.70), (41.90, -87.60), (41.84, -87.65), (41.86, -87.66), (41.85, -87.64)]
+    inside = [(41.800001, -87.65), (41.839999, -87.65), (41.85, -87.639999), (41.84, -87.67), (41.86, -87.61)]
+    pts = [("chicago", *p, []) for p in border] + [("chicago", *p, [1]) for p in inside]
+    pts += [("seattle", y, x, []) for x, y in ring[::97]]
+    pts += [("seattle", 41.8 + .0499 * math.sin(a), -87.6 + .0499 * math.cos(a), [9]) for a in range(50)]
+    pts += [("seattle", 41.8 + .0501 * math.sin(a), -87.6 + .0501 * math.cos(a), []) for a in range(50)]
+    points = spark.createDataFrame([(i, *p[:3]) for i, p in enumerate(pts)],
+                                   "i int, city string, latitude double, longitude double")
+    got = {r.i: [m.shape_id for m in r.matches] for r in match_points(points, layer).collect()}
+    assert got == {i: p[3] for i, p in enumerate(pts)}
+    most = cell_index(layer).select(F.explode("candidates").alias("c")).select(
+        F.max(F.size(F.flatten(F.flatten("c.edge_parts"))))).first()[0]
+    assert most < 1600  # of 5,000
