@@ -17,7 +17,7 @@ from civiclens.functions.columns import perception_ratio, round_half_even, share
 from civiclens.operators.relational import hours_grid, top_k
 from civiclens.plans import incidents as I
 from civiclens.plans import posts as P
-from civiclens.session import use_utc
+from civiclens.session import materialize, use_utc
 from civiclens.sources.sinks import publish, write_csv
 from civiclens.sources.tables import Tables
 
@@ -147,6 +147,38 @@ def hourly_comparison_from(unified: DataFrame, enriched: DataFrame) -> DataFrame
         F.coalesce(share("records", F.sum("records").over(w)), F.lit(0.0)).alias("record_share"))
 
 
+def surge_comparison_from(unified: DataFrame, enriched: DataFrame, weeks_before: int = 52) -> DataFrame:
+    """Weeks (from Monday) in which incidents or forum records of a category surge in a city.
+
+    A side surges when its count is above its limit: the mean of the ``weeks_before`` weeks before plus
+    three times their standard deviation, taken as at least 1. A city's weeks are those that both sides
+    span; weeks without rows count 0, and the first ``weeks_before`` have no limits yet. Both sides are
+    counted by week first, so the windows run over a few thousand rows, whatever the input size.
+    """
+    key = ["city", "crime_category"]
+    sides = {"incidents": unified.select(*key, F.to_date("datetime").alias("day")),
+             "records": enriched.select(*key, F.make_date("year", "month", "day").alias("day"))}
+    counts = [rows.where("day is not null").groupBy(*key, F.to_date(F.date_trunc("week", "day")).alias("week"))
+              .agg(F.count("*").alias(side)) for side, rows in sides.items()]
+    both = materialize(counts[0].join(counts[1], [*key, "week"], "full_outer"), "weekly-counts")
+    of = lambda side: F.when(F.col(side).isNotNull(), F.col("week"))
+    spans = both.groupBy("city").agg(
+        F.greatest(*[F.min(of(s)) for s in sides]).alias("first"), F.least(*[F.max(of(s)) for s in sides]).alias("last"),
+        *[F.count(s).alias(f"n_{s}") for s in sides]).where("n_incidents > 0 and n_records > 0 and first <= last")
+    grid = both.select(*key).distinct().join(spans, "city").select(
+        *key, "first", F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week"))
+    filled = grid.join(both, [*key, "week"], "left").fillna(0, list(sides))
+    before = Window.partitionBy(*key).orderBy("week").rowsBetween(-weeks_before, -1)
+    limit = lambda side: round_half_even(
+        F.avg(side).over(before) + 3 * F.greatest(F.stddev_pop(side).over(before), F.lit(1.0)), 4)
+    judged = (filled.withColumns({"incident_limit": limit("incidents"), "record_limit": limit("records")})
+              .where(F.date_diff("week", "first") >= 7 * weeks_before)
+              .withColumns({"incident_surge": F.col("incidents") > F.col("incident_limit"),
+                            "record_surge": F.col("records") > F.col("record_limit")}))
+    return judged.where("incident_surge or record_surge").select(
+        *key, "week", "incidents", "incident_limit", "incident_surge", "records", "record_limit", "record_surge")
+
+
 # --------------------------------------------------------------------------- jobs
 
 class PerceptionRun:
@@ -219,6 +251,13 @@ def discussion_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return discussion_lag_from(PerceptionRun(Tables(spark, base_dir)).monthly())
 
 
+def surge_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks in which recorded crime or its discussion surges, and whether the other side does too."""
+    t = Tables(spark, base_dir)
+    use_utc(spark)
+    return surge_comparison_from(I.unified_from(t), P.base_enrichment(P.merged_from(t), t.keyword_rules))
+
+
 def hourly_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     use_utc(spark)
