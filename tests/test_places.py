@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from civiclens.operators.lookup import phrase_lookup
 from civiclens.operators.text import add_places, add_sentiment
 
 # Made-up places and texts.
@@ -44,3 +46,12 @@ def test_plain_sentiment_adds_up_valences(spark):
     row = add_sentiment(df, "said", lexicon).first()
     total = 1.9 * 2 + 0.6
     assert (row.hits, row.sentiment_compound) == (3, round(total / (total ** 2 + 15) ** 0.5, 4))
+
+
+def test_words_that_start_no_phrase_are_not_looked_up(spark):
+    table = spark.createDataFrame([("x", ["old", "mill"], 1)], "scope string, phrase array<string>, value int")
+    find = phrase_lookup(table)
+    df = spark.createDataFrame([(["the", "mill"],), (["a", "b"],)], "words array<string>")
+    # reading the scope fails, so it must not be read for these words
+    scope = F.when(F.size("words") > 0, F.raise_error(F.lit("read"))).cast("string")
+    assert [r.found for r in df.select(find(scope, F.col("words"), F.lit(0)).alias("found")).collect()] == [None, None]
