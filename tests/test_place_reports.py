@@ -102,3 +102,19 @@ def test_hotspot_reports(spark):
         (0, 6, 0.0, "Arson"), (1, 1, 1.0, "Unknown"), (2, 0, 2.0, "Unknown")}
     assert _set(H.top_categories_per_cluster_from(labelled), "cluster", "rank", "crime_category", "incidents") == {
         (0, 1, "Arson", 2), (0, 2, "Theft", 2), (0, 3, "Fraud", 1)}
+
+
+def test_density_reads_its_points_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(latitude):
+        read.add(1)
+        return latitude
+
+    points = spark.createDataFrame([("chicago", 41.8 + i / 100, -87.6) for i in range(20)],
+                                   "city string, latitude double, longitude double")
+    seen = F.udf(counted, "double").asNondeterministic()
+    # Spark doesn't recognize two plans with such functions as the same
+    halves = F.transform(F.array(seen("latitude")), lambda v: v / 2)
+    assert smoothed_density(points.withColumn("latitude", halves[0] * 2)).count() > 20
+    assert read.value == 20
