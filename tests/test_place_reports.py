@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from civiclens.config import CHICAGO
 from civiclens.operators.hexgrid import hex_center_latlng, hex_edge_km, smoothed_density
+from civiclens.operators.text import add_places
 from civiclens.plans import grids as G
 from civiclens.plans import hotspots as H
 from civiclens.plans import neighborhoods as N
+from civiclens.plans import posts as P
 
 LAT0, LON0 = CHICAGO.center
 
@@ -104,17 +106,18 @@ def test_hotspot_reports(spark):
         (0, 1, "Arson", 2), (0, 2, "Theft", 2), (0, 3, "Fraud", 1)}
 
 
-def test_density_reads_its_points_once(spark):
+def test_density_finds_its_points_once(spark):
     read = spark.sparkContext.accumulator(0)
 
-    def counted(latitude):
+    def counted(text):
         read.add(1)
-        return latitude
-
-    points = spark.createDataFrame([("chicago", 41.8 + i / 100, -87.6) for i in range(20)],
-                                   "city string, latitude double, longitude double")
-    seen = F.udf(counted, "double").asNondeterministic()
-    # Spark doesn't recognize two plans with such functions as the same
-    halves = F.transform(F.array(seen("latitude")), lambda v: v / 2)
-    assert smoothed_density(points.withColumn("latitude", halves[0] * 2)).count() > 20
+        return text
+
+    gazetteer = spark.createDataFrame([("chicago", f"Pier {i}", 41.8 + i / 100, -87.6) for i in range(20)],
+                                      "city string, name string, latitude double, longitude double")
+    said = gazetteer.select("city", F.lit("f").alias("source_file"), F.lit(1).alias("file_pos"),
+                            F.udf(counted, "string").asNondeterministic()("name").alias("said"),
+                            F.lit("Theft").alias("crime_category"), F.lit(0.0).alias("sentiment_compound"),
+                            F.lit(1.0).alias("engagement_weight"))
+    assert smoothed_density(P.geocode_from(add_places(said, "said", gazetteer), gazetteer)).count() > 20
     assert read.value == 20
