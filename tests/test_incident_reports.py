@@ -127,6 +127,20 @@ def test_counts_shares_and_trends(unified):
         I.incident_monthly_from(unified), "city", "year", "month", "crime_category", "real_crime_count")
 
 
+def test_block_report_reads_incidents_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("chicago", b) for b in ("A", "A", "B", None)], 2).map(seen)
+    unified = spark.createDataFrame(rows, "city string, block_address string")
+    assert _set(I.top_blocks_from(unified), "rank", "block_address", "incidents", "share") == {
+        (1, "A", 2, 0.5), (2, "B", 1, 0.25)}
+    assert read.value == 4
+
+
 def test_labels_without_a_category(spark, taxonomy):
     clean = spark.createDataFrame([("chicago", "ODD LABEL", "Other")] * 2 + [("chicago", "NEW", "Other"), ("chicago", "THEFT", "Theft")],
                                   "city string, crime_type_raw string, crime_category string")
