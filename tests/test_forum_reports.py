@@ -138,3 +138,21 @@ def test_perception_reports(spark):
     assert _set(R.top_overrepresented_from(summary, 2), "rank", "crime_category") == {(1, "Theft"), (2, "Arson")}
     assert _set(R.trend_series_from(monthly), "crime_category", "month_index", "year_month") == {
         ("Theft", 0, "2024-01"), ("Theft", 1, "2024-02"), ("Theft", 2, "2024-03")}
+
+
+def test_hourly_comparison_reads_both_sides_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    def side(*rows):
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), "city string, hour int")
+
+    incidents = side(("chicago", 3), ("chicago", 3), ("chicago", 23), ("seattle", None))
+    records = side(("chicago", 3), ("elsewhere", 3), ("chicago", None))
+    rows = {(r.city, r.hour): r[2:] for r in R.hourly_comparison_from(incidents, records).collect()}
+    assert len(rows) == 48 and read.value == 7
+    assert rows["chicago", 3] == (2, 1, 0.6667, 1.0) and rows["chicago", 23] == (1, 0, 0.3333, 0.0)
+    assert rows["seattle", 0] == (0, 0, 0.0, 0.0)
