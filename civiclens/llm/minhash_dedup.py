@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclens.llm.linking import bucket_components, text_similarity
+from civiclens.llm.linking import bucket_components, text_similarity, text_sketches
 from civiclens.llm.words import distinct, mix, slices, word_shingles
 from civiclens.session import materialize
 from civiclens.sources.tables import read_table
@@ -96,7 +96,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     different = materialize(classes.select("first.*"), "distinct-keys")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     groups = bucket_components(
-        different, texts, lambda pairs: text_similarity(pairs, word_shingles, size), threshold)
+        different, texts, lambda found: text_sketches(found, word_shingles, size),
+        lambda pairs: text_similarity(pairs, word_shingles, size), threshold)
     named = (classes.select("digest", F.col("first.id").alias("id")).join(groups, "id", "left")
              .select("digest", F.coalesce("component", "id").alias("group_id")))
     member = F.when(alone, F.col("id").cast("string")).otherwise(F.col("digest"))
